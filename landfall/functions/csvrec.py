@@ -1,9 +1,11 @@
-"""Parsing single CSV records held in a string column.
+"""Splitting single CSV records held in a string column.
 
 Records use commas, double-quote quoting with doubled quotes inside quoted
-fields, and quoted fields may contain commas and line breaks.  ``from_csv``
-parses each record on the executors; an unquoted empty field parses as null
-and a quoted empty field as the empty string.
+fields, and quoted fields may contain commas and line breaks.  A record is
+split into all of its fields by one regular expression (possessive
+quantifiers, so long fields never backtrack), then quoted fields are unquoted.
+Fields are never trimmed; an empty field is the empty string, and callers
+decide what is missing.
 """
 
 from __future__ import annotations
@@ -11,57 +13,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Options of the record parser: double-quote quoting and escaping, fields kept
-# verbatim (no trimming), and no text standing for null, so that the caller
-# decides what is missing.
-RECORD_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000",
-    "emptyValue": "",
-    "mode": "PERMISSIVE",
-    "maxCharsPerColumn": "-1",
-}
+# One field after its leading comma: a quoted field (with "" inside) or a run
+# of non-commas.  The record is prefixed with a comma so every match is
+# non-empty.
+FIELD_PATTERN = ',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
-def field_schema(n: int) -> str:
-    """DDL of ``n`` string fields named f1..fn."""
-    return ", ".join(f"f{i} string" for i in range(1, n + 1))
+def unquote(c: Column) -> Column:
+    """Text of a raw CSV field: outer quotes removed and doubled quotes halved."""
+    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+    inner = F.replace(F.substring(c, 2, F.greatest(F.length(c) - 2, F.lit(0))), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(c)
 
 
-def parse_fields(c: Column, n: int) -> Column:
-    """Struct of the first ``n`` fields of the record ``c`` (f1..fn), missing ones null."""
-    return F.from_csv(c, field_schema(n), RECORD_OPTIONS)
+def split_record(c: Column) -> Column:
+    """Array of the unquoted fields of the record ``c``; the empty record has no fields."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.transform(raw, unquote))
 
 
-def split_fields(c: Column, max_fields: int = 64) -> Column:
-    """Array of the fields of ``c`` (up to ``max_fields``), without trailing missing ones.
+def field_count(c: Column) -> Column:
+    """Number of fields of the CSV record ``c`` (0 for the empty record)."""
+    return F.size(split_record(c))
 
-    Used where the number of fields matters, as in header parsing and field
-    count checks.  A record with more than ``max_fields`` fields reports
-    ``max_fields + 1`` elements, enough to tell it is too long.
-    """
-    parsed = F.from_csv(c, field_schema(max_fields + 1), RECORD_OPTIONS)
-    arr = F.array(*[parsed[f"f{i}"] for i in range(1, max_fields + 2)])
-    return arr
 
-
-def field_count(c: Column, max_fields: int = 64) -> Column:
-    """Number of fields of the CSV record ``c`` (0 for the empty string).
-
-    Counted from the record's separators outside quotes: the record is parsed
-    and the position of the last present field is taken, so trailing empty
-    fields still count.
-    """
-    return F.when(c == "", F.lit(0)).otherwise(
-        F.size(F.split(_unquoted(c), ",", -1))
-    )
-
-
-def _unquoted(c: Column) -> Column:
-    """``c`` with every quoted section removed, so only structural commas remain."""
-    return F.regexp_replace(c, '"([^"]|"")*("|$)', "")
+def field(fields: Column, position) -> Column:
+    """1-based field of a split record, null when the record is shorter."""
+    pos = position if isinstance(position, Column) else F.lit(position)
+    return F.when(pos <= F.size(fields), F.element_at(fields, pos))

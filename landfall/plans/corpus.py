@@ -172,6 +172,15 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.000
 
     k = int(math.ceil(1.0 / error))
 
+    def _reduce(counts, k):
+        """Keep the k largest counters, minus the (k+1)-th largest count."""
+        if len(counts) <= k:
+            return counts
+        top = counts.nlargest(k + 1)
+        cut = top.iloc[-1]
+        kept = top.iloc[:k] - cut
+        return kept[kept > 0]
+
     def summarize(it):
         counts = None
         for pdf in it:
@@ -199,16 +208,6 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.000
     )
 
 
-def _reduce(counts, k):
-    """Keep the k largest counters, minus the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:k] - cut
-    return kept[kept > 0]
-
-
 # Query entry points over a folder of Parquet tables.
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.csvrec import field_count, parse_fields
+from landfall.functions.csvrec import split_record
 from landfall.functions.nulls import NULL_TOKENS_WITH_EMPTY, null_if_token
 from landfall.functions.parse import digits_in_range
 from landfall.operators.schema import inferred_type_expr
 from landfall.operators.transforms import band_expr
 from landfall.session import read_table
 from landfall.sources.objects import (
-    MAX_HEADER_FIELDS, PEOPLE_COLUMNS, current_objects, records_by_name,
+    PEOPLE_COLUMNS, current_objects, records_by_name,
     records_by_position, strip_bom,
 )
 
@@ -156,24 +156,14 @@ def csv_infer_schema(objects: DataFrame, records: DataFrame) -> DataFrame:
     Records are exploded to (object, position, value) and voted on in one
     grouped aggregate; header columns without values are STRING.
     """
-    n_header = field_count(F.col("header_line"))
-    hdr = parse_fields(strip_bom(F.col("header_line")), MAX_HEADER_FIELDS)
     header_cols = objects.select(
-        "object_id",
-        F.posexplode(F.slice(F.array(*[hdr[f"f{i}"] for i in range(1, MAX_HEADER_FIELDS + 1)]), 1,
-                             F.least(n_header, F.lit(MAX_HEADER_FIELDS)))).alias("p", "column_name"),
-    ).select("object_id", (F.col("p") + 1).cast("int").alias("position"),
-             F.coalesce("column_name", F.lit("")).alias("column_name"))
-    widths = objects.select("object_id", F.least(n_header, F.lit(MAX_HEADER_FIELDS)).alias("w"))
-    rec = parse_fields(F.col("record_text"), MAX_HEADER_FIELDS)
+        "object_id", F.posexplode(split_record(strip_bom(F.col("header_line")))).alias("p", "column_name"),
+    ).select("object_id", (F.col("p") + 1).cast("int").alias("position"), "column_name")
+    widths = objects.select("object_id", F.size(split_record(strip_bom(F.col("header_line")))).alias("w"))
     values = (
         records.where(F.col("record_text") != "")
         .join(widths, "object_id")
-        .select(
-            "object_id",
-            F.posexplode(F.slice(F.array(*[rec[f"f{i}"] for i in range(1, MAX_HEADER_FIELDS + 1)]), 1, F.col("w")))
-            .alias("p", "v"),
-        )
+        .select("object_id", F.posexplode(F.slice(split_record(F.col("record_text")), 1, F.col("w"))).alias("p", "v"))
         .select("object_id", (F.col("p") + 1).cast("int").alias("position"), null_if_token(F.col("v")).alias("v"))
     )
     types = values.groupBy("object_id", "position").agg(inferred_type_expr(F.col("v")).alias("inferred_type"))
@@ -209,9 +199,9 @@ def valid_people(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Valid records as typed people with their order key (uploaded_at, object_id, record_no)."""
     v = validate_records(objects, records).where(F.col("status") == "valid")
     return v.join(objects.select("object_id", "uploaded_at"), "object_id").select(
-        F.col("id").cast("int").alias("id"),
+        F.col("id").try_cast("int").alias("id"),
         F.nullif(F.col("name"), F.lit("")).alias("name"),
-        F.col("age").cast("int").alias("age"),
+        F.col("age").try_cast("int").alias("age"),
         normalized_gender(F.col("gender")).alias("gender"),
         "uploaded_at", "object_id", "record_no",
     )
@@ -240,24 +230,12 @@ def object_quality_report(objects: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _present(c: str) -> Column:
-    """Raw text of a people field when the header and the record both have it, else null."""
-    pos = F.col(f"_pos_{c}")
-    return F.when(pos.isNotNull() & (pos <= F.col("n_fields")), F.coalesce(F.col(c), F.lit("")))
-
-
-def _fields_with_presence(objects: DataFrame, records: DataFrame) -> DataFrame:
-    from landfall.sources.objects import header_layout
-
-    r = records_by_name(objects, records)
-    layout = header_layout(objects).select("object_id", *[F.col(f"pos_{c}").alias(f"_pos_{c}") for c in PEOPLE_COLUMNS])
-    return r.join(layout, "object_id")
 
 
 def null_token_profile(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Per people column, how often each missing-value spelling occurs as a whole field."""
-    r = _fields_with_presence(objects, records)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _present(c).alias("token")) for c in PEOPLE_COLUMNS])
+    r = records_by_name(objects, records)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("token")) for c in PEOPLE_COLUMNS])
     return (
         r.select(F.explode(pairs).alias("p"))
         .select("p.column_name", "p.token")

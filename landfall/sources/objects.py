@@ -13,14 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.csvrec import field_count, parse_fields
+from landfall.functions.csvrec import field, split_record
 from landfall.functions.nulls import null_if_token
 from landfall.functions.parse import strict_int
 
 PEOPLE_COLUMNS = ("id", "name", "age", "gender")
 BOM = "﻿"
-# Widest header whose columns are located by name.
-MAX_HEADER_FIELDS = 64
 
 
 def latest_flag_key() -> Column:
@@ -59,13 +57,7 @@ def strip_bom(c: Column) -> Column:
 
 def header_names(header_line: Column) -> Column:
     """Normalized header names: BOM removed, CSV-split, spaces trimmed, lower-cased."""
-    n = field_count(header_line)
-    parsed = parse_fields(strip_bom(header_line), MAX_HEADER_FIELDS)
-    arr = F.array(*[parsed[f"f{i}"] for i in range(1, MAX_HEADER_FIELDS + 1)])
-    return F.transform(
-        F.slice(arr, 1, F.least(n, F.lit(MAX_HEADER_FIELDS))),
-        lambda x: F.lower(F.trim(F.coalesce(x, F.lit("")))),
-    )
+    return F.transform(split_record(strip_bom(header_line)), lambda x: F.lower(F.trim(x)))
 
 
 def header_layout(objects: DataFrame) -> DataFrame:
@@ -73,37 +65,31 @@ def header_layout(objects: DataFrame) -> DataFrame:
 
     A column the header lacks has a null position.
     """
-    names = header_names(F.col("header_line"))
-    cols = [F.col("object_id"), field_count(F.col("header_line")).alias("header_fields")]
+    cols = [F.col("object_id"), F.size("_names").alias("header_fields")]
     for c in PEOPLE_COLUMNS:
         pos = F.array_position(F.col("_names"), c)
         cols.append(F.when(pos > 0, pos.cast("int")).alias(f"pos_{c}"))
-    return objects.select("object_id", "header_line", names.alias("_names")).select(*cols)
+    return objects.select("object_id", header_names(F.col("header_line")).alias("_names")).select(*cols)
 
 
 def records_by_name(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Raw people fields of every record, located by the object's header names.
 
-    Returns object_id, record_no, record_text, n_fields, header_fields and the
-    four people columns as raw text (null if absent from the header or the
-    record; empty fields stay empty so callers choose their null rule).
-    The objects side is small and joined by AQE as a broadcast when it fits.
+    Returns object_id, record_no, record_text, n_fields, header_fields, the
+    header positions pos_<column>, and the four people columns as unquoted
+    text: null if the header or the record lacks the field, empty if the field
+    is empty.  The objects side is one row per object; adaptive execution
+    broadcasts it when it is small.
     """
     layout = header_layout(objects)
-    parsed = records.join(layout, "object_id", "inner").withColumn(
-        "_f", parse_fields(F.col("record_text"), MAX_HEADER_FIELDS)
-    )
-    arr = F.array(*[F.col("_f")[f"f{i}"] for i in range(1, MAX_HEADER_FIELDS + 1)])
-    out = parsed.withColumn("_a", arr).select(
+    parsed = records.join(layout, "object_id", "inner").withColumn("_a", split_record(F.col("record_text")))
+    return parsed.select(
         "object_id", "record_no", "record_text",
-        field_count(F.col("record_text")).alias("n_fields"),
+        F.size("_a").alias("n_fields"),
         "header_fields",
-        *[
-            F.when(F.col(f"pos_{c}").isNotNull(), F.element_at(F.col("_a"), F.col(f"pos_{c}"))).alias(c)
-            for c in PEOPLE_COLUMNS
-        ],
+        *[F.col(f"pos_{c}") for c in PEOPLE_COLUMNS],
+        *[field(F.col("_a"), F.col(f"pos_{c}")).alias(c) for c in PEOPLE_COLUMNS],
     )
-    return out
 
 
 def null_tokens_removed(df: DataFrame, columns=PEOPLE_COLUMNS) -> DataFrame:
@@ -118,14 +104,11 @@ def records_by_position(records: DataFrame) -> DataFrame:
     field is null unless it is an optional sign and ASCII digits in 32-bit
     range.  Returns object_id, record_no, id, name, age, gender.
     """
-    f = parse_fields(F.col("record_text"), 4)
     raw = records.where(F.col("record_text") != "").select(
-        "object_id", "record_no", f.alias("_f")
+        "object_id", "record_no", split_record(F.col("record_text")).alias("_a")
     )
+    f = [F.nullif(field(F.col("_a"), i), F.lit("")) for i in range(1, 5)]
     return raw.select(
         "object_id", "record_no",
-        strict_int(F.col("_f.f1")).alias("id"),
-        F.nullif(F.col("_f.f2"), F.lit("")).alias("name"),
-        strict_int(F.col("_f.f3")).alias("age"),
-        F.nullif(F.col("_f.f4"), F.lit("")).alias("gender"),
+        strict_int(f[0]).alias("id"), f[1].alias("name"), strict_int(f[2]).alias("age"), f[3].alias("gender"),
     )

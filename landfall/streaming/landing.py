@@ -54,11 +54,12 @@ def run_landing_stream(spark: SparkSession, landing: str, staging: str, checkpoi
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.schema(string_schema(cols)).csv(landing).select(
         *cols, F.col("_metadata.file_path").alias("file_path"),
-        F.monotonically_increasing_id().alias("_pos"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        mapped = map_by_header(batch).select(
+        # Scan position within the batch's partitions: a file is read in order by one task.
+        positioned = batch.withColumn("_pos", F.monotonically_increasing_id())
+        mapped = map_by_header(positioned).select(
             F.regexp_extract("file_path", object_id_pattern, 1).cast("bigint").alias("object_id"),
             *PEOPLE_COLUMNS,
         )

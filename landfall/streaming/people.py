@@ -100,29 +100,6 @@ def run_people_stream_with_audit(
     return _drain_or_return(q, trigger)
 
 
-def _arrival_key() -> "F.Column":
-    return F.struct(F.col("arrival"), F.col("file_name"), F.col("_row"))
-
-
-def _first_row_per_new_id(key, frames, state):
-    """Emit the earliest-arriving row of an id the first time the id is seen."""
-    import pandas as pd
-
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for pdf in frames:
-        top = pdf.sort_values(["arrival", "file_name", "_row"], kind="stable").head(1)
-        best = top if best is None else pd.concat([best, top]).sort_values(
-            ["arrival", "file_name", "_row"], kind="stable").head(1)
-    if best is None:
-        return
-    state.update((True,))
-    yield best[PEOPLE_COLUMNS]
-
-
 def run_people_stream_dedup_by_id(
     spark: SparkSession, staging: str, checkpoint: str, out: BatchTable, trigger=DEFAULT_TRIGGER,
 ):
@@ -136,11 +113,25 @@ def run_people_stream_dedup_by_id(
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    parsed = (
-        people_transform(stream_people(spark, staging))
-        .where(F.col("id").isNotNull())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
+    def _first_row_per_new_id(key, frames, state):
+        """Emit the earliest-arriving row of an id the first time the id is seen."""
+        import pandas as pd
+
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        best = None
+        for pdf in frames:
+            top = pdf.sort_values(["arrival", "file_name"], kind="stable").head(1)
+            best = top if best is None else pd.concat([best, top]).sort_values(
+                ["arrival", "file_name"], kind="stable").head(1)
+        if best is None:
+            return
+        state.update((True,))
+        yield best[["id", "name", "age", "gender"]]
+
+    parsed = people_transform(stream_people(spark, staging)).where(F.col("id").isNotNull())
     first = parsed.groupBy("id").applyInPandasWithState(
         _first_row_per_new_id,
         outputStructType="id INT, name STRING, age STRING, gender STRING",
@@ -157,30 +148,46 @@ def run_people_stream_dedup_by_id(
     return _drain_or_return(q, trigger)
 
 
+UPSERT_CHANGES_DDL = ("id INT, name STRING, age STRING, gender STRING, "
+                      "arrival TIMESTAMP, file_name STRING, row_in_file BIGINT")
+
+
 def run_people_stream_upsert(
     spark: SparkSession, staging: str, checkpoint: str, changes: BatchTable, trigger=DEFAULT_TRIGGER,
 ):
     """Stream people into a table keyed by id, newer files replacing older values.
 
-    A streaming aggregate keeps, per id, the row of the latest file (greatest
-    arrival, then file name) and within it the last record.  Each micro-batch
-    emits the ids it changed into a batch-partitioned change table; the table
-    is read as the latest change per id, so a replayed batch is a no-op.
+    Each micro-batch reduces its rows to the latest per id (greatest file
+    arrival, then file name, then position in the file) and writes them to a
+    batch-partitioned change table; the table is read as the greatest change
+    per id by the same key (merge on read), so a replayed batch rewrites its
+    own partition and changes nothing.
     """
     parsed = people_transform(stream_people(spark, staging)).where(F.col("id").isNotNull())
-    ranked = parsed.withColumn("_row", F.monotonically_increasing_id())
-    latest = ranked.groupBy("id").agg(
-        F.max(F.struct(_arrival_key().alias("k"), F.col("name"), F.col("age"), F.col("gender"))).alias("_v")
-    ).select("id", "_v.name", "_v.age", "_v.gender")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes.write(batch, batch_id)
+        # Position within the file: a file is read in order by one task.
+        ranked = batch.withColumn("row_in_file", F.monotonically_increasing_id())
+        changes.write(latest_changes(ranked), batch_id)
 
-    q = (latest.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
+    q = (parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+         .trigger(**trigger_options(trigger)).start())
     return _drain_or_return(q, trigger)
 
 
+def latest_changes(rows: DataFrame) -> DataFrame:
+    """Greatest row per id by (arrival, file_name, row_in_file)."""
+    key = F.struct("arrival", "file_name", "row_in_file", "name", "age", "gender")
+    return rows.groupBy("id").agg(F.max(key).alias("_v")).select(
+        "id", "_v.name", "_v.age", "_v.gender", "_v.arrival", "_v.file_name", "_v.row_in_file"
+    )
+
+
+def upserted_people(changes: BatchTable) -> DataFrame:
+    """The keyed table: the latest change per id over all batches."""
+    return latest_changes(changes.read()).select(*PEOPLE_COLUMNS)
+
+
 def run_people_hourly_counts(
     spark: SparkSession, staging: str, checkpoint: str, counts: BatchTable, trigger=DEFAULT_TRIGGER,
 ):
