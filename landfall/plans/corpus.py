@@ -273,3 +273,58 @@ def grep_match_counts_query(spark, tables, pattern: str = "[0-9]+"):
     from landfall.session import scratch_path
 
     return grep_sorted(spark, _lines(spark, tables), scratch_path(spark, "grep_match_counts"), pattern)
+
+
+# Reference SQL (DuckDB dialect, corpus_lines as a view) stating what some of
+# these reports return; tests compare the reports with it.
+
+_WORDS = """(SELECT path, line_no, unnest(list_filter(regexp_split_to_array(line_text, '[ \\t\\n\\r\\f]+'),
+                                                   lambda w: w <> '')) AS word FROM corpus_lines)"""
+
+WORDS_PER_FILE_SQL = f"SELECT path, word, count(*) AS count FROM {_WORDS} GROUP BY path, word"
+
+WORD_FILES_SQL = f"SELECT word, count(DISTINCT path) AS files FROM {_WORDS} GROUP BY word"
+
+TOP_100_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count FROM (
+  SELECT word, count(*) AS count FROM {_WORDS} GROUP BY word) ORDER BY count DESC, word LIMIT 100
+"""
+
+FILE_STATS_SQL = """
+SELECT path, count(*) AS lines,
+       CAST(sum(len(list_filter(regexp_split_to_array(line_text, '[ \\t\\n\\r\\f]+'), lambda w: w <> ''))) AS BIGINT) AS words,
+       CAST(sum(length(line_text) + 1) AS BIGINT) AS chars,
+       CAST(sum(strlen(line_text) + 1) AS BIGINT) AS bytes
+FROM corpus_lines GROUP BY path
+"""
+
+WORD_LENGTHS_SQL = f"SELECT CAST(length(word) AS INTEGER) AS length, count(*) AS n FROM {_WORDS} GROUP BY 1"
+
+BIGRAMS_SQL = """
+WITH w AS (SELECT list_filter(regexp_split_to_array(line_text, '[ \\t\\n\\r\\f]+'), lambda x: x <> '') AS ws
+           FROM corpus_lines),
+p AS (SELECT unnest(list_zip(ws[1:len(ws) - 1], ws[2:])) AS b FROM w WHERE len(ws) >= 2)
+SELECT b[1] AS first_word, b[2] AS second_word, count(*) AS count FROM p GROUP BY 1, 2
+"""
+
+DIGIT_RUNS_SQL = """
+SELECT m AS match, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(line_text, '[0-9]+')) AS m FROM corpus_lines) GROUP BY m
+"""
+
+REPEATED_LINES_SQL = """
+SELECT line_text, count(DISTINCT path) AS files, count(*) AS occurrences FROM corpus_lines
+WHERE NOT regexp_full_match(line_text, '[ \\t\\r\\f]*')
+GROUP BY line_text HAVING count(DISTINCT path) >= 2
+"""
+
+TF_IDF_SQL = f"""
+WITH c AS (SELECT path, word, count(*) AS n FROM {_WORDS} GROUP BY path, word),
+t AS (SELECT path, sum(n) AS total FROM c GROUP BY path),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+n AS (SELECT count(DISTINCT path) AS files FROM corpus_lines)
+SELECT c.path, c.word, c.n / t.total AS tf, ln(n.files / d.df) AS idf, (c.n / t.total) * ln(n.files / d.df) AS tf_idf
+FROM c JOIN t USING (path) JOIN d USING (word) CROSS JOIN n
+"""
+
+WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {_WORDS} GROUP BY word"

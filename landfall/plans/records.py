@@ -437,3 +437,36 @@ def person_identity_clusters(objects: DataFrame, records: DataFrame) -> DataFram
 
 def person_identity_clusters_query(spark: SparkSession, tables: str) -> DataFrame:
     return person_identity_clusters(*_tables(spark, tables))
+
+
+# Reference SQL (DuckDB dialect, input tables as views).  Fields are split
+# with the same rule as the reports: a quoted field with doubled quotes, or a
+# run of non-commas.
+
+_FIELDS = """list_transform(regexp_extract_all(',' || record_text, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+    lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+              THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END)"""
+
+_TYPED = f"""(SELECT object_id, record_no,
+    CASE WHEN regexp_full_match(a[1], '[+-]?[0-9]+') THEN TRY_CAST(a[1] AS INTEGER) END AS id,
+    nullif(a[2], '') AS name,
+    CASE WHEN regexp_full_match(a[3], '[+-]?[0-9]+') THEN TRY_CAST(a[3] AS INTEGER) END AS age,
+    nullif(a[4], '') AS gender
+  FROM (SELECT object_id, record_no, {_FIELDS} AS a FROM object_records WHERE record_text <> ''))"""
+
+AGE_COUNTS_SQL = f"SELECT age, count(*) AS n FROM {_TYPED} WHERE age IS NOT NULL GROUP BY age"
+
+ADULTS_PER_BUCKET_SQL = f"""
+WITH cur AS (SELECT object_id, bucket FROM (
+  SELECT object_id, bucket, row_number() OVER (PARTITION BY bucket, object_key
+                                               ORDER BY uploaded_at DESC, object_id DESC) AS rn
+  FROM landed_objects) WHERE rn = 1)
+SELECT cur.bucket, CASE WHEN age < 35 THEN 'young' WHEN age < 50 THEN 'middle-aged' ELSE 'senior' END AS age_band,
+       count(*) AS n
+FROM {_TYPED} t JOIN cur USING (object_id) WHERE age >= 25 GROUP BY 1, 2
+"""
+
+DUPLICATE_TEXTS_SQL = """
+SELECT record_text, count(*) AS copies, count(DISTINCT object_id) AS objects FROM object_records
+WHERE record_text <> '' GROUP BY record_text HAVING count(*) >= 2
+"""
