@@ -26,7 +26,7 @@ STAGING_WRITE_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
