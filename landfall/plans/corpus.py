@@ -269,13 +269,13 @@ def inverted_index_query(spark, tables):
 
 def grep_match_counts_query(spark, tables, pattern: str = "[0-9]+"):
     """Digit runs counted, written most frequent first and read back."""
-    from landfall.plans.pipelines import grep_sorted
+    from landfall.plans.flows import grep_sorted
     from landfall.session import scratch_path
 
     return grep_sorted(spark, _lines(spark, tables), scratch_path(spark, "grep_match_counts"), pattern)
 
 
-# Reference SQL (DuckDB dialect, corpus_lines as a view) stating what some of
+# Expected-result SQL (DuckDB dialect, corpus_lines as a view) stating what some of
 # these reports return; tests compare the reports with it.
 
 _WORDS = """(SELECT path, line_no, unnest(list_filter(regexp_split_to_array(line_text, '[ \\t\\n\\r\\f]+'),

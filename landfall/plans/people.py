@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall import catalog
 
-# Counts people per age band and gender; the reference query of the warehouse.
+# Counts people per age band and gender: the warehouse's standard report.
 PEOPLE_BY_BAND_AND_GENDER_SQL = (
     "SELECT age, gender, count(*) AS n FROM people_db.people GROUP BY age, gender"
 )

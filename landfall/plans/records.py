@@ -356,7 +356,7 @@ def ingest_all_landed_objects_query(spark: SparkSession, tables: str) -> DataFra
 
 def staging_roundtrip_check_query(spark: SparkSession, tables: str) -> DataFrame:
     """Round trip of every current object's people rows through staging CSV."""
-    from landfall.plans.pipelines import roundtrip_check
+    from landfall.plans.flows import roundtrip_check
     from landfall.session import scratch_path
 
     rows = ingest_all_landed_objects(*_tables(spark, tables))
@@ -439,7 +439,7 @@ def person_identity_clusters_query(spark: SparkSession, tables: str) -> DataFram
     return person_identity_clusters(*_tables(spark, tables))
 
 
-# Reference SQL (DuckDB dialect, input tables as views).  Fields are split
+# Expected-result SQL (DuckDB dialect, input tables as views).  Fields are split
 # with the same rule as the reports: a quoted field with doubled quotes, or a
 # run of non-commas.
 

@@ -40,5 +40,7 @@ def same_multiset(spark_df, sql: str, tables_dir: str):
     cols, expected = duck(sql, tables_dir)
     actual = rows_of(spark_df.select(*cols))
     exp = [tuple(_norm(x) for x in r) for r in expected]
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
     return sorted(actual, key=key), sorted(exp, key=key)

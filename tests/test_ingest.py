@@ -3,7 +3,7 @@
 import os
 
 from landfall.operators.schema import infer_types
-from landfall.plans.pipelines import ingest, read_staged_text, roundtrip_check
+from landfall.plans.flows import ingest, read_staged_text, roundtrip_check
 from landfall.sources.csv import normalize_nulls, read_csv_object
 
 # Made-up object: null spellings in numeric and text columns, booleans in mixed case.

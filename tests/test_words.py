@@ -4,7 +4,7 @@ import os
 from collections import Counter
 
 from landfall.plans.corpus import heavy_hitters, word_count_casefold, word_counts
-from landfall.plans.pipelines import word_count
+from landfall.plans.flows import word_count
 
 
 def test_tokens_keep_case_punctuation_and_nbsp(spark, work):
