@@ -211,7 +211,7 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.000
 # Query entry points over a folder of Parquet tables.
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "corpus_lines")
+    return read_table(spark, tables, "corpus_lines", spread=True)
 
 
 def word_count_per_file_query(spark, tables):

@@ -207,11 +207,17 @@ def valid_people(objects: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def route_records(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid records to the clean table and the others, with their status, to quarantine."""
-    keep = ["object_id", "record_no", "record_text", *PEOPLE_COLUMNS]
-    validated.where(F.col("status") == "valid").select(*keep).write.mode("overwrite").parquet(clean_path)
-    validated.where(F.col("status") != "valid").select(*keep, "status").write.mode("overwrite").parquet(quarantine_path)
+def route_records(validated: DataFrame, base: str) -> tuple[str, str]:
+    """Write valid records to a clean table and the others, with their status, to a quarantine table.
+
+    One pass: rows are written once, partitioned by route, so the two tables
+    are the folders ``base/route=clean`` and ``base/route=quarantine``.
+    Returns their paths.
+    """
+    keep = ["object_id", "record_no", "record_text", *PEOPLE_COLUMNS, "status"]
+    route = F.when(F.col("status") == "valid", "clean").otherwise("quarantine")
+    validated.select(*keep, route.alias("route")).write.mode("overwrite").partitionBy("route").parquet(base)
+    return f"{base}/route=clean", f"{base}/route=quarantine"
 
 
 STATUSES = ("valid", "blank", "field_count", "bad_id", "bad_age")
@@ -284,15 +290,15 @@ def ingest_all_landed_objects(objects: DataFrame, records: DataFrame) -> DataFra
 # Query entry points over a folder of Parquet tables.
 
 def _tables(spark: SparkSession, tables: str):
-    return read_table(spark, tables, "landed_objects"), read_table(spark, tables, "object_records")
+    return read_table(spark, tables, "landed_objects"), read_table(spark, tables, "object_records", spread=True)
 
 
 def age_histogram_query(spark: SparkSession, tables: str) -> DataFrame:
-    return age_histogram(read_table(spark, tables, "object_records"))
+    return age_histogram(read_table(spark, tables, "object_records", spread=True))
 
 
 def approx_age_quantiles_query(spark: SparkSession, tables: str) -> DataFrame:
-    return approx_age_quantiles(read_table(spark, tables, "object_records"))
+    return approx_age_quantiles(read_table(spark, tables, "object_records", spread=True))
 
 
 def approx_distinct_person_ids_query(spark: SparkSession, tables: str) -> DataFrame:
@@ -368,9 +374,9 @@ def record_validation_quarantine_query(spark: SparkSession, tables: str) -> Data
     from landfall.session import scratch_path
 
     work = scratch_path(spark, "record_validation_quarantine")
-    route_records(validate_records(*_tables(spark, tables)), f"{work}/clean", f"{work}/quarantine")
-    clean = spark.read.parquet(f"{work}/clean").select("object_id", "record_no", F.lit("valid").alias("status"))
-    bad = spark.read.parquet(f"{work}/quarantine").select("object_id", "record_no", "status")
+    clean_path, quarantine_path = route_records(validate_records(*_tables(spark, tables)), work)
+    clean = spark.read.parquet(clean_path).select("object_id", "record_no", F.lit("valid").alias("status"))
+    bad = spark.read.parquet(quarantine_path).select("object_id", "record_no", "status")
     return clean.unionByName(bad)
 
 

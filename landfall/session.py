@@ -49,16 +49,17 @@ def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, sf_dir: str, name: str):
-    """Read one Parquet input table from a folder of tables, spread over the cluster's cores.
+def read_table(spark: SparkSession, sf_dir: str, name: str, spread: bool = False):
+    """Read one Parquet input table from a folder of tables.
 
-    A large table scans as many splits as it has row groups, far more than
-    cores, and is left alone.  A scan with fewer splits than cores (one big
-    row group, say) is spread round-robin so the per-record parsing that
-    follows uses every core instead of one task.
+    With ``spread``, a scan with fewer splits than the cluster has cores (one
+    big row group, say) is spread round-robin, so per-record parsing that
+    follows uses every core instead of one task.  A large table scans as many
+    splits as it has row groups, far more than cores, and is left alone.
     """
     df = spark.read.parquet(table_path(sf_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
