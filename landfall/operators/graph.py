@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.session import shared_root
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int | None = None) -> DataFrame:
     """Component label (least node id) of every node in ``edges`` (node, key); runs to convergence."""
+    shared_root(edges.sparkSession)
     edges = edges.select(node, key).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     rounds = 0
