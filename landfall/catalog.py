@@ -21,6 +21,11 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{loc}")
 
 
+def set_namespace_location(spark: SparkSession, name: str, location: str) -> None:
+    """Point the namespace ``name`` at ``location``: managed tables created from now on live there."""
+    spark.sql(f"ALTER DATABASE {_quote(name)} SET LOCATION '{location}'")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     """True if the table ``name`` (namespace.table) exists."""
     return spark.catalog.tableExists(name)
