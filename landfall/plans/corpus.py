@@ -153,10 +153,15 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of the number of distinct words."""
+def approx_distinct_words(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct words.
+
+    A DataSketches HLL sketch of 2^lg_k buckets (relative standard error
+    about 1.04 / sqrt(2^lg_k), 0.4% at the default) is built per partition
+    and merged; its buffer is one binary object, whatever lg_k.
+    """
     occ = word_occurrences(lines, keep=())
-    return occ.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    return occ.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words"))
 
 
 def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.00005) -> DataFrame:

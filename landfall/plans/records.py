@@ -56,13 +56,13 @@ def approx_age_quantiles(records: DataFrame, quantiles=QUANTILES, accuracy: int
     ).select(F.col("qa.q").cast("double").alias("q"), F.col("qa.age").cast("int").alias("age"))
 
 
-def approx_distinct_person_ids(objects: DataFrame, records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct non-null ids per bucket."""
+def approx_distinct_person_ids(objects: DataFrame, records: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null ids per bucket (DataSketches sketch, about 0.4% error)."""
     typed = records_by_position(records).where(F.col("id").isNotNull())
     return (
         typed.join(objects.select("object_id", "bucket"), "object_id")
         .groupBy("bucket")
-        .agg(F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("distinct_ids"))
     )
 
 

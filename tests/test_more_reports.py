@@ -194,3 +194,21 @@ def test_inverted_index_and_casefold(spark, data_root, scale):
            for r in corpus.inverted_index_query(spark, t).collect()}
     assert got == {k: (tuple(sorted(v[0])), v[1]) for k, v in idx.items()}
     assert dict(tuple(r) for r in corpus.word_count_casefold_query(spark, t).collect()) == dict(fold)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_person_ids_within_two_percent(spark, data_root, scale):
+    t = f"{data_root}/{scale}"
+    objs, recs = br.load(t)
+    bucket = {o[0]: o[1] for o in objs}
+    ids = defaultdict(set)
+    for oid, no, text in recs:
+        if text == "":
+            continue
+        v = (br.fields(text) + [None])[0]
+        if v is not None and INT.match(v) and -(2 ** 31) <= int(v) < 2 ** 31:
+            ids[bucket[oid]].add(int(v))
+    got = {r.bucket: r.distinct_ids for r in records.approx_distinct_person_ids_query(spark, t).collect()}
+    assert set(got) == set(ids)
+    for b, s in ids.items():
+        assert abs(got[b] - len(s)) <= 0.02 * len(s)
