@@ -91,9 +91,9 @@ def stage(df: DataFrame, path: str, fmt: str = "csv") -> None:
     Refuses to overwrite a directory that ``df`` itself reads from, because
     Spark would delete the input before reading it.
     """
-    target = fs.qualify(df.sparkSession, path)
+    target = fs.normalize_uri(fs.qualify(df.sparkSession, path)).rstrip("/") + "/"
     for f in df.inputFiles():
-        if f.startswith(target.rstrip("/") + "/"):
+        if fs.normalize_uri(f).startswith(target):
             raise ValueError(f"cannot stage into {path}: the input reads from it ({f})")
     writer = df.write.mode("overwrite")
     if fmt == "csv":

@@ -25,6 +25,13 @@ def _path(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
+def normalize_uri(uri: str) -> str:
+    """One spelling of a local-file URI (``file:///a`` and ``file:/a`` become ``file:/a``)."""
+    if uri.startswith("file:"):
+        return "file:/" + uri[5:].lstrip("/")
+    return uri
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme and authority added)."""
     p, fsys = _path(spark, path)

@@ -45,3 +45,16 @@ def test_roundtrip_keeps_every_value(spark, work):
     df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string, c4 string")
     r = roundtrip_check(spark, df, f"{work}/staging").first()
     assert (r.rows_written, r.rows_read, r.values_changed) == (2, 2, 0)
+
+
+def test_staging_refuses_to_overwrite_its_own_input(spark, work):
+    import pytest
+
+    _object(work, "b", "o.csv", NULLS_CSV)
+    from landfall.sources.csv import stage
+
+    stage(read_csv_object(spark, work, "b", "o.csv"), f"{work}/staging")
+    again = spark.read.option("header", "true").csv(f"{work}/staging")
+    with pytest.raises(ValueError, match="reads from it"):
+        stage(again, f"{work}/staging")
+    assert spark.read.option("header", "true").csv(f"{work}/staging").count() == 3
