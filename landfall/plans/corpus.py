@@ -333,3 +333,58 @@ FROM c JOIN t USING (path) JOIN d USING (word) CROSS JOIN n
 """
 
 WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {_WORDS} GROUP BY word"
+
+
+def tokenize_words_query(spark, tables):
+    """One row per word occurrence: path, line_no, word."""
+    return word_occurrences(_lines(spark, tables), keep=("path", "line_no"))
+
+
+def count_by_key_query(spark, tables):
+    """Occurrences per distinct word (partial then final aggregate)."""
+    from landfall.operators.aggregates import count_by
+
+    return count_by(word_occurrences(_lines(spark, tables), keep=()), "word")
+
+
+def positions_in_output(spark, path: str, key: str = "word", value: str = "count") -> DataFrame:
+    """Rows of a written ``key<TAB>value`` output with their 1-based position in part-file order.
+
+    Each part file's rows are numbered in read order; a file's offset is the
+    number of rows in the part files before it (one row per file, so the
+    offsets are a small window).
+    """
+    from pyspark.sql import Window
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("_pos"), "value"
+    )
+    per_file = lines.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    offsets = per_file.select(
+        "part", (F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("off")
+    )
+    numbered = lines.withColumn("i", F.row_number().over(Window.partitionBy("part").orderBy("_pos")))
+    m = r"^(.*)\t([0-9]+)$"
+    return numbered.join(F.broadcast(offsets), "part").select(
+        F.regexp_extract("value", m, 1).alias(key),
+        F.regexp_extract("value", m, 2).cast("bigint").alias(value),
+        (F.coalesce(F.col("off"), F.lit(0)) + F.col("i")).cast("bigint").alias("position"),
+    )
+
+
+def sort_by_key_query(spark, tables):
+    """Word counts written in word byte order over range partitions; each word with its output position."""
+    from landfall.operators.aggregates import count_by, sort_by
+    from landfall.session import scratch_path
+    from landfall.sources.text import write_counts
+
+    counts = count_by(word_occurrences(_lines(spark, tables), keep=()), "word")
+    path = scratch_path(spark, "sort_by_key")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_counts(sort_by(counts, "word", partitions=n), path)
+    return positions_in_output(spark, path)
+
+
+WORD_OCCURRENCES_SQL = f"SELECT path, line_no, word FROM {_WORDS}"
+WORD_POSITIONS_SQL = f"""SELECT word, count, CAST(row_number() OVER (ORDER BY encode(word)) AS BIGINT) AS position
+FROM (SELECT word, count(*) AS count FROM {_WORDS} GROUP BY word)"""

@@ -476,3 +476,37 @@ DUPLICATE_TEXTS_SQL = """
 SELECT record_text, count(*) AS copies, count(DISTINCT object_id) AS objects FROM object_records
 WHERE record_text <> '' GROUP BY record_text HAVING count(*) >= 2
 """
+
+
+# The people transform, one step at a time, over every record bound by position.
+
+def filter_min_value_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed records with age at least 25 (null ages dropped)."""
+    from landfall.operators.transforms import keep_at_least
+
+    typed = records_by_position(read_table(spark, tables, "object_records", spread=True))
+    return keep_at_least(typed, "age").select("object_id", "record_no", *PEOPLE_COLUMNS)
+
+
+def lowercase_column_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed records with gender lower-cased in place (no trimming)."""
+    from landfall.operators.transforms import lowercase
+
+    typed = records_by_position(read_table(spark, tables, "object_records", spread=True))
+    return lowercase(typed, "gender").select("object_id", "record_no", *PEOPLE_COLUMNS)
+
+
+def band_column_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed records of age at least 25 with age replaced by its band."""
+    from landfall.operators.transforms import band, keep_at_least
+
+    typed = records_by_position(read_table(spark, tables, "object_records", spread=True))
+    return band(keep_at_least(typed, "age"), "age").select("object_id", "record_no", *PEOPLE_COLUMNS)
+
+
+_TYPED_OUT = f"SELECT object_id, record_no, id, name, age, gender FROM {_TYPED}"
+ADULT_RECORDS_SQL = _TYPED_OUT + " WHERE age >= 25"
+LOWERCASE_GENDER_SQL = f"SELECT object_id, record_no, id, name, age, lower(gender) AS gender FROM {_TYPED}"
+BANDED_RECORDS_SQL = f"""SELECT object_id, record_no, id, name,
+  CASE WHEN age < 35 THEN 'young' WHEN age < 50 THEN 'middle-aged' ELSE 'senior' END AS age, gender
+FROM {_TYPED} WHERE age >= 25"""
