@@ -41,6 +41,7 @@ def test_ingest_keeps_integers_and_text(spark, work):
 
 
 def test_roundtrip_keeps_every_value(spark, work):
+    # Made-up values with commas, quotes, line breaks, blanks, Unicode and a null.
     rows = [("a,b", ' "q" ', "x\ny", None), ("", "  ", "ünï\r\ncode", "tab\t")]
     df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string, c4 string")
     r = roundtrip_check(spark, df, f"{work}/staging").first()

@@ -8,6 +8,7 @@ from landfall.plans.flows import word_count
 
 
 def test_tokens_keep_case_punctuation_and_nbsp(spark, work):
+    # Made-up text: double spaces, a tab, punctuation, an empty line and a non-breaking space.
     os.makedirs(f"{work}/in")
     with open(f"{work}/in/a.txt", "w", newline="") as f:
         f.write("the quick  fox\nThe\tfox, the fox\n\n a b\n")
@@ -19,6 +20,7 @@ def test_tokens_keep_case_punctuation_and_nbsp(spark, work):
 
 
 def test_casefold_strips_edges_only(spark):
+    # Made-up line mixing case, edge punctuation and an inner hyphen.
     lines = spark.createDataFrame([("p", 1, "The the, THE well-known ... ¿Qué?",)], "path string, line_no long, line_text string")
     got = dict(tuple(r) for r in word_count_casefold(lines).collect())
     assert got == {"the": 3, "well-known": 1, "qué": 1}
@@ -27,6 +29,7 @@ def test_casefold_strips_edges_only(spark):
 def test_heavy_hitters_bounds(spark):
     import random
 
+    # Made-up Zipf-like corpus from a seeded generator.
     rnd = random.Random(7)
     vocab = [f"w{i}" for i in range(3000)]
     weights = [1.0 / (i + 1) for i in range(3000)]
