@@ -23,11 +23,6 @@ def strict_int(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
-def strict_bigint(c: Column) -> Column:
-    """64-bit integer of ``c`` if it is an optional sign and ASCII digits in range, else null."""
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
-
-
 def is_bigint_text(c: Column) -> Column:
     """True if ``c`` reads as a 64-bit integer under the strict rule."""
     return c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull()

@@ -50,10 +50,6 @@ CSV_READ_OPTIONS = {
     "maxCharsPerColumn": "-1",
 }
 
-# The people record as staged files declare it; INT fields are parsed strictly.
-PEOPLE_SCHEMA_DDL = "id INT, name STRING, age INT, gender STRING"
-
-
 def object_uri(root: str, bucket: str, key: str) -> str:
     """URI of an object in a store laid out as ``root/bucket/key`` (``s3a://`` or a folder)."""
     return f"{root.rstrip('/')}/{bucket}/{key}"

@@ -64,10 +64,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fsys.exists(p):
         return []
     return [str(s.getPath().getName()) for s in fsys.listStatus(p)]
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst`` (atomic on HDFS and local folders)."""
-    p, fsys = _path(spark, src)
-    q, _ = _path(spark, dst)
-    return bool(fsys.rename(p, q))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.csvrec import field, split_record
-from landfall.functions.nulls import null_if_token
 from landfall.functions.parse import strict_int
 
 PEOPLE_COLUMNS = ("id", "name", "age", "gender")
@@ -92,11 +91,6 @@ def records_by_name(objects: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def null_tokens_removed(df: DataFrame, columns=PEOPLE_COLUMNS) -> DataFrame:
-    """Replace empty fields and missing-value spellings in ``columns`` by null."""
-    return df.withColumns({c: null_if_token(F.col(c)) for c in columns})
-
-
 def records_by_position(records: DataFrame) -> DataFrame:
     """Records bound by position to id INT, name, age INT, gender, as a typed CSV scan does.
 
