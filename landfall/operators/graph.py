@@ -26,12 +26,14 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     rounds = 0
     while True:
         key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
-        new = (
-            edges.join(key_label, key).groupBy(node).agg(F.min("kl").alias("label"))
+        # New label and old label side by side, so the change count needs no second join.
+        step = (
+            edges.join(key_label, key).join(labels, node)
+            .groupBy(node).agg(F.min("kl").alias("label"), F.min("label").alias("old"))
             .checkpoint()
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), node).where(F.col("label") != F.col("old")).count()
-        labels = new
+        changed = step.where(F.col("label") < F.col("old")).count()
+        labels = step.select(node, "label")
         rounds += 1
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
             return labels
