@@ -402,7 +402,7 @@ def people_upsert_by_id_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def people_history_scd2_query(spark: SparkSession, tables: str) -> DataFrame:
     """Versioned history per person id from valid records in upload order."""
-    from landfall.operators.keyed import scd2_history
+    from landfall.operators.history import scd2_history
 
     objects, records = _tables(spark, tables)
     v = valid_people(objects, records)
