@@ -3,7 +3,9 @@
 Records are linked through the keys they share (an id, a name); components
 are found by alternating min-label propagation: every key takes the least
 label of its records, every record the least label of its keys, until no
-label changes.  Each round is two aggregates with map-side partial steps, so a
+label changes.  Labels are node ids of the same component, so after each
+propagation every node also takes its label's own label (pointer jumping),
+which shortens long chains geometrically instead of one link per round.  Each round is two aggregates with map-side partial steps, so a
 key shared by a large share of the records is combined before its shuffle.
 Labels are checkpointed every round into the session's checkpoint folder,
 cutting the lineage so a lost executor recomputes one round, not all.
@@ -27,9 +29,12 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     while True:
         key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
         # New label and old label side by side, so the change count needs no second join.
+        spread = edges.join(key_label, key).groupBy(node).agg(F.min("kl").alias("kl"))
+        parent = labels.select(F.col(node).alias("_parent"), F.col("label").alias("pl"))
         step = (
-            edges.join(key_label, key).join(labels, node)
-            .groupBy(node).agg(F.min("kl").alias("label"), F.min("label").alias("old"))
+            labels.join(spread, node, "left")
+            .join(parent, F.col("label") == F.col("_parent"), "left")
+            .select(node, F.least("label", "kl", "pl").alias("label"), F.col("label").alias("old"))
             .checkpoint()
         )
         changed = step.where(F.col("label") < F.col("old")).count()
