@@ -401,13 +401,21 @@ def people_upsert_by_id_query(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def people_history_scd2_query(spark: SparkSession, tables: str) -> DataFrame:
-    """Versioned history per person id from valid records in upload order."""
-    from landfall.operators.history import scd2_history
+    """Versioned history per person id from valid records in upload order, kept as a persistent table.
+
+    All objects are merged as one arrival batch; ``HistoryTable.merge`` takes
+    later batches (one object or one day of uploads) the same way, closing
+    open versions.
+    """
+    from landfall.operators.history import HistoryTable
+    from landfall.session import scratch_path
 
     objects, records = _tables(spark, tables)
     v = valid_people(objects, records)
-    return scd2_history(v, "id", ["name", "age", "gender"], ["uploaded_at", "object_id", "record_no"], "uploaded_at") \
-        .select("id", "version_no", "name", "age", "gender", "valid_from", "valid_to", "is_current")
+    table = HistoryTable(spark, scratch_path(spark, "people_history_scd2"), "id", ["name", "age", "gender"],
+                         ["uploaded_at", "object_id", "record_no"], "uploaded_at")
+    table.merge(v)
+    return table.read().select("id", "version_no", "name", "age", "gender", "valid_from", "valid_to", "is_current")
 
 
 def person_identity_clusters(objects: DataFrame, records: DataFrame) -> DataFrame:
