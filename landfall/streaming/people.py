@@ -104,46 +104,30 @@ def run_people_stream_dedup_by_id(
 ):
     """Stream people into a table holding each id once; later rows of a seen id are dropped.
 
-    The set of seen ids is keyed state of ``applyInPandasWithState``,
-    checkpointed with the query.  Within a micro-batch the row of the
-    earliest-arriving file wins, so the result does not depend on how files
-    are grouped into batches.  Each group's rows arrive in Arrow chunks and
-    only the best row is kept, so a hot id does not fill memory.
+    Each micro-batch keeps, per id, a row of its earliest-arriving file (one
+    aggregate, so a hot id is combined map-side), then drops the ids that
+    earlier batches already wrote: the seen set is the id column of the
+    output, read with column pruning and semi-joined with the batch's ids.
+    The batch overwrites only its own partition and looks only at earlier
+    ones, so a replay after a restart writes the same rows again, never an
+    id twice.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def _first_row_per_new_id(key, frames, state):
-        """Emit the earliest-arriving row of an id the first time the id is seen."""
-        import pandas as pd
-
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        best = None
-        for pdf in frames:
-            top = pdf.sort_values(["arrival", "file_name"], kind="stable").head(1)
-            best = top if best is None else pd.concat([best, top]).sort_values(
-                ["arrival", "file_name"], kind="stable").head(1)
-        if best is None:
-            return
-        state.update((True,))
-        yield best[["id", "name", "age", "gender"]]
-
     parsed = people_transform(stream_people(spark, staging)).where(F.col("id").isNotNull())
-    first = parsed.groupBy("id").applyInPandasWithState(
-        _first_row_per_new_id,
-        outputStructType="id INT, name STRING, age STRING, gender STRING",
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out.write(batch, batch_id)
+        first = (
+            batch.groupBy("id")
+            .agg(F.min(F.struct("arrival", "file_name", "name", "age", "gender")).alias("_v"))
+            .select("id", "_v.name", "_v.age", "_v.gender")
+            .persist()
+        )
+        seen = out.read(with_batch=True).where(F.col("batch_id") < batch_id).select("id")
+        already = seen.join(first.select("id"), "id", "left_semi")
+        out.write(first.join(already, "id", "left_anti"), batch_id)
+        first.unpersist()
 
-    q = (first.writeStream.outputMode("append").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
+    q = (parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+         .trigger(**trigger_options(trigger)).start())
     return _drain_or_return(q, trigger)
 
 
