@@ -30,6 +30,12 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id).cast("string"), F.col(text))
 
 
+def word_count(text: str = "text") -> Column:
+    """Space-separated words of a text, a cheap measure of its tokens; 1 for a null or empty text."""
+    body = F.coalesce(F.col(text), F.lit(""))
+    return (F.octet_length(body) - F.octet_length(F.replace(body, F.lit(" "))) + 1).cast("bigint")
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared job folder and read back, which cuts its lineage."""
     path = scratch_path(df.sparkSession, label)
