@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from landfall.session import scratch_path, table_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+BATCH_ROWS = 1000
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,6 +22,12 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, "documents"))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send at most 1,000 rows at once to Python: texts are long, and a worker holds whole batches."""
+    if not 0 < int(spark.conf.get(ARROW_ROWS)) <= BATCH_ROWS:
+        spark.conf.set(ARROW_ROWS, BATCH_ROWS)
+
+
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A 64-bit key of a row's id and text, defined for nulls too.
 
@@ -59,3 +67,4 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         end = max(start + 1, int(np.searchsorted(size, before + limit, side="right")))
         yield start, end
         start = end
+    pa.default_memory_pool().release_unused()

@@ -19,10 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import documents, slices, text_column
+from landfall.llm.frames import documents, slices, small_batches, text_column
 from landfall.llm.words import default_tokenizer, word_encoder
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 K1, B = 1.2, 0.75
 
 
@@ -110,6 +110,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096, doc_i
     """
     if window < 1 or window & (window - 1):
         raise ValueError("the window must be a power of two")
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 

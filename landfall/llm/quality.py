@@ -22,12 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import documents, slices, text_column
+from landfall.llm.frames import documents, slices, small_batches, text_column
 from landfall.session import table_path
 
 LG_BUCKETS = 18
 NGRAMS = (3, 4, 5)
-SAMPLE_PER_CLASS = 2000
+SAMPLE_PER_CLASS = 1000
 SAMPLE_CHARS = 50_000
 REPEATED = 0  # the bucket of repeated words
 
@@ -88,12 +88,12 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield found, part / max(part.sum(), 1)
 
 
-def train(texts: pa.Array, labels: np.ndarray, dim: int = 8, passes: int = 6, rate: float = 4.0, seed: int = 3) -> np.ndarray:
+def train(texts: pa.Array, labels: np.ndarray, dim: int = 8, passes: int = 8, rate: float = 4.0, seed: int = 3) -> np.ndarray:
     """Learn embeddings and softmax weights; returns each bucket's part in the log odds of label 1."""
     rng = np.random.default_rng(seed)
     embedding = rng.uniform(-1 / dim, 1 / dim, (1 << LG_BUCKETS, dim)).astype(np.float32)
     output = np.zeros((2, dim), np.float32)
-    rows = [(b, p.astype(np.float32)) for a, z in slices(texts) for b, p in features(texts[a:z])]
+    rows = [(b.astype(np.int32), p.astype(np.float32)) for a, z in slices(texts) for b, p in features(texts[a:z])]
     steps, done = passes * len(rows), 0
     for _ in range(passes):
         for i in rng.permutation(len(rows)):
@@ -149,6 +149,7 @@ def score(docs: DataFrame, odds: np.ndarray, doc_id: str = "doc_id", text: str =
 
     Null and empty texts score one half.
     """
+    small_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(odds)
 
     @F.arrow_udf("double")

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import documents, saved, text_column
+from landfall.llm.frames import documents, saved, small_batches, text_column
 from landfall.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -60,6 +60,7 @@ def simhash(text: str, width: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fp``, the 64-bit fingerprint as a signed number, of every row."""
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
@@ -119,12 +120,13 @@ def links(fps: DataFrame, bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame
     if not 0 <= bits <= MAX_BITS:
         raise ValueError(f"anchors cover differences of 0 to {MAX_BITS} bits")
     placed = at_anchors(fps)
-    crowded = placed.groupBy("anchor").count().where(F.col("count") > 1).select(
-        "anchor", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    crowded = placed.groupBy("anchor").count().where(F.col("count") > block).select(
+        "anchor", F.ceil(F.col("count") / block).cast("int").alias("crowd"))
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
     # Block b meets every block: its fingerprints go to the tasks of all pairs (b, other).
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.least(o, own) * F.col("blocks") + F.greatest(o, own))
-    dealt = placed.join(crowded, "anchor").select("anchor", F.explode(pairs).alias("pair"), "fp")
+    dealt = placed.join(crowded, "anchor", "left").withColumn("blocks", F.coalesce("crowd", F.lit(1))).select(
+        "anchor", F.explode(pairs).alias("pair"), "fp")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor and pair; the last group of a batch may go on in the next."""

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import documents, slices, text_column
+from landfall.llm.frames import documents, slices, small_batches, text_column
 from landfall.llm.words import default_tokenizer, word_encoder
 
 CHUNK_CHARS = 1 << 15
@@ -82,6 +82,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     ``tokenizers`` library that every worker can read; its special strings
     inside a text are matched as the library does by default.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import documents, slices, text_column
+from landfall.llm.frames import documents, slices, small_batches, text_column
 from landfall.llm.words import default_tokenizer, word_encoder
 from landfall.session import scratch_path
 
@@ -128,6 +128,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     the table of files: ``part`` (their order), ``path``, ``n_docs``, ``n_ids``.
     ``folder`` must be reachable from every worker.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

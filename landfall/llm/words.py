@@ -2,9 +2,11 @@
 
 Some tokenizers drop white space and never let a token cross it, so the ids
 of a text are the ids of its white-space separated words, one after another.
-For them a worker keeps a bounded table of words already encoded; a text then
-costs one split and one table look-up per word.  Whether a tokenizer is of
-this kind is probed when it is loaded; any other one encodes whole texts.
+For them a worker keeps a table of words already encoded; a text then costs one
+split and one table look-up per word.  Many of them also start a new token
+where a letter is followed by another ASCII character, so words are split there
+too, which leaves far fewer distinct ones.  What holds for a tokenizer is
+probed when it is loaded; one without these properties encodes whole texts.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 PROBES = ("ab", "Cd9", "it's", "(e)", "né", "--", "12")
+NOT_LETTERS = "".join(c for c in map(chr, range(33, 127)) if not c.isalpha())
+AFTER_LETTERS = r"([A-Za-z])([!-@\[-`{-~])"
 
 
 def default_tokenizer() -> str:
@@ -34,41 +38,62 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class WordEncoder:
-    """Encodes arrays of texts; remembers up to ``max_words`` distinct words."""
+    """Encodes arrays of texts; remembers the first ``max_words`` distinct words, among them the common ones."""
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         self.tokenizer = load_tokenizer(path)
         self.max_words = max_words
-        self.by_word = self._ids(" \n".join(PROBES) + "\t") == [i for p in PROBES for i in self._ids(p)]
-        self._forget()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ids = self._ids
+        self.by_word = ids(" \n".join(PROBES) + "\t") == [i for p in PROBES for i in ids(p)]
+        self.by_letters = self.by_word and all(ids(f"ab{c}{d}") == ids("ab") + ids(c + d) for c in NOT_LETTERS for d in "s,1")
+        self.plain = self.by_letters and all(self._model_ids(w) == ids(w) for w in ("a", "The", "zyxwv", "INTERNATIONAL"))
+        self._row: dict[str, int] = {}
+        self._pool, self._start, self._size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._row: dict[str, int] = {}
-        self._pool = np.zeros(0, np.uint32)
-        self._start = np.zeros(0, np.int64)
-        self._size = np.zeros(0, np.int64)
+    def _model_ids(self, word: str) -> list[int]:
+        """Ids of a word of ASCII letters, which needs no normalising but lower case."""
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after another, and the number of ids of each."""
+        plain = [w for w in words if self.plain and w.isascii() and w.isalpha()]
+        simple = dict(zip(plain, map(self._model_ids, plain)))
+        other = [w for w in words if w not in simple]
+        found = self.tokenizer.encode(other, is_pretokenized=True, add_special_tokens=False)
+        size = iter(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(other)).tolist())
+        ids, at, out, sizes = found.ids, 0, [], []
+        for w in words:
+            own = simple.get(w)
+            if own is None:
+                n = next(size)
+                own = ids[at:at + n]
+                at += n
+            out += own
+            sizes.append(len(own))
+        return np.array(out, dtype=np.uint32), np.array(sizes, dtype=np.int64)
 
     def _rows(self, words: list[str]) -> np.ndarray:
-        """Table rows of distinct words, encoding those not yet known."""
+        """Table rows of distinct words.  Those that the table has no room for hold until the next call."""
+        known = len(self._row)
+        self._start, self._size = self._start[:known], self._size[:known]
+        self._pool = self._pool[:self._start[-1] + self._size[-1] if known else 0]
         new = [w for w in words if w not in self._row]
-        if new and len(self._row) + len(new) > self.max_words:
-            self._forget()
-            new = words
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            size = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new))
-            self._start = np.concatenate([self._start, len(self._pool) + np.cumsum(size) - size])
-            self._size = np.concatenate([self._size, size])
-            self._pool = np.concatenate([self._pool, np.array(found.ids, dtype=np.uint32)])
-            first = len(self._row)
-            self._row.update(zip(new, range(first, first + len(new))))
-        return np.fromiter(map(self._row.__getitem__, words), np.int64, len(words))
+        ids, size = self._encode_words(new)
+        self._start = np.concatenate([self._start, len(self._pool) + np.cumsum(size) - size])
+        self._size, self._pool = np.concatenate([self._size, size]), np.concatenate([self._pool, ids])
+        room = max(0, self.max_words - known)
+        self._row.update(zip(new[:room], range(known, known + room)))
+        rest = dict(zip(new[room:], range(known + room, known + len(new))))
+        return np.fromiter((self._row[w] if w in self._row else rest[w] for w in words), np.int64, len(words))
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The table row of each word of ``texts``, and where each text's words end."""
+        if self.by_letters and not any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
+            texts = pc.replace_substring_regex(texts, AFTER_LETTERS, r"\1 \2")
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         rows = self._rows(coded.dictionary.to_pylist())
