@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # The five word delimiters: space, tab, line feed, carriage return, form feed.
 WORD_DELIMITERS = "[ \\t\\n\\r\\f]+"
-# A run of non-delimiters, for regexp_extract_all.
-WORD_PATTERN = "[^ \\t\\n\\r\\f]+"
 # Leading or trailing characters that are neither letters nor digits.
 EDGE_PUNCTUATION = "^[^\\p{L}\\p{N}]+|[^\\p{L}\\p{N}]+$"
 

@@ -5,8 +5,8 @@ are found by alternating min-label propagation: every key takes the least
 label of its records, every record the least label of its keys, until no
 label changes.  Labels are node ids of the same component, so after each
 propagation every node also takes its label's own label (pointer jumping),
-which shortens long chains geometrically instead of one link per round.  Each round is two aggregates with map-side partial steps, so a
-key shared by a large share of the records is combined before its shuffle.
+which shortens long chains geometrically instead of one link per round.
+Each round is two aggregates with map-side partial steps, so a key shared by a large share of the records is combined before its shuffle.
 Labels are checkpointed every round into the session's checkpoint folder,
 cutting the lineage so a lost executor recomputes one round, not all.
 """
@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from landfall.session import shared_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Component label (least node id) of every node in ``edges`` (node, key); runs to convergence."""
     shared_root(edges.sparkSession)
     edges = edges.select(node, key).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    rounds = 0
     while True:
         key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("kl"))
         # New label and old label side by side, so the change count needs no second join.
@@ -39,6 +37,5 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         )
         changed = step.where(F.col("label") < F.col("old")).count()
         labels = step.select(node, "label")
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels

@@ -42,10 +42,10 @@ def type_of_votes(n: int, is_bigint: bool, is_double: bool, is_boolean: bool) ->
 
 
 def inferred_type_expr(c: Column) -> Column:
-    """Aggregate expression giving the inferred type name of ``c`` (for grouped inference)."""
+    """Aggregate expression giving the SQL name of the inferred type of ``c`` (for grouped inference)."""
     n, b, d, t = _votes(c)
     return (
-        F.when(n == 0, "string").when(b, "bigint").when(d, "double").when(t, "boolean").otherwise("string")
+        F.when(n == 0, "STRING").when(b, "BIGINT").when(d, "DOUBLE").when(t, "BOOLEAN").otherwise("STRING")
     )
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from landfall.functions.tokens import casefold_word, words
 from landfall.operators.aggregates import top_k
 from landfall.session import read_table
+from landfall.sources.text import key_and_count
 
-BLANK_LINE = r"^[ \t\r\f]*$"
+BLANK_LINE = r"^[ \t\r\f]*\z"
 
 
 def word_occurrences(lines: DataFrame, text: str = "line_text", keep=("path",)) -> DataFrame:
@@ -216,7 +217,7 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.000
 # Query entry points over a folder of Parquet tables.
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "corpus_lines", spread=True)
+    return read_table(spark, tables, "corpus_lines")
 
 
 def word_count_per_file_query(spark, tables):
@@ -356,7 +357,7 @@ def positions_in_output(spark, path: str, key: str = "word", value: str = "count
     """
     from pyspark.sql import Window
 
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("_pos"), "value"
     )
     per_file = lines.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
@@ -364,10 +365,8 @@ def positions_in_output(spark, path: str, key: str = "word", value: str = "count
         "part", (F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("off")
     )
     numbered = lines.withColumn("i", F.row_number().over(Window.partitionBy("part").orderBy("_pos")))
-    m = r"^(.*)\t([0-9]+)$"
     return numbered.join(F.broadcast(offsets), "part").select(
-        F.regexp_extract("value", m, 1).alias(key),
-        F.regexp_extract("value", m, 2).cast("bigint").alias(value),
+        *key_and_count(F.col("value"), key, value),
         (F.coalesce(F.col("off"), F.lit(0)) + F.col("i")).cast("bigint").alias("position"),
     )
 

@@ -48,8 +48,12 @@ def distinct_people(people: DataFrame) -> DataFrame:
 
 
 def export_partitioned(people: DataFrame, path: str, column: str = "age") -> None:
-    """Write columnar files under one folder per value of ``column``, replacing the export."""
-    people.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    """Write columnar files under one folder per value of ``column``, replacing the export.
+
+    Rows are rebalanced by that value, which gathers small folders into few files
+    and lets several tasks write a large one.
+    """
+    people.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_export(spark: SparkSession, path: str, column: str = "age") -> DataFrame:

@@ -29,7 +29,7 @@ QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 def trim_blanks(c: Column) -> Column:
     """``c`` without leading and trailing spaces and tabs."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def normalized_gender(raw: Column) -> Column:
@@ -108,8 +108,12 @@ def duplicate_records_report(records: DataFrame) -> DataFrame:
 
 
 def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Seeded Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Seeded Bernoulli sample: each record is kept with probability ``fraction``.
+
+    A hash of its key and the seed decides, so the sample doesn't depend on how the input is split.
+    """
+    drawn = F.pmod(F.xxhash64("object_id", "record_no", F.lit(seed)), F.lit(1 << 32))
+    return records.where(drawn < int(fraction * (1 << 32)))
 
 
 def object_version_diff(objects: DataFrame, records: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def csv_infer_schema(objects: DataFrame, records: DataFrame) -> DataFrame:
     types = values.groupBy("object_id", "position").agg(inferred_type_expr(F.col("v")).alias("inferred_type"))
     return header_cols.join(types, ["object_id", "position"], "left").select(
         "object_id", "position", "column_name",
-        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+        F.coalesce("inferred_type", F.lit("STRING")).alias("inferred_type"),
     )
 
 
@@ -200,7 +204,7 @@ def valid_people(objects: DataFrame, records: DataFrame) -> DataFrame:
     v = validate_records(objects, records).where(F.col("status") == "valid")
     return v.join(objects.select("object_id", "uploaded_at"), "object_id").select(
         F.col("id").try_cast("int").alias("id"),
-        F.nullif(F.col("name"), F.lit("")).alias("name"),
+        "name",
         F.col("age").try_cast("int").alias("age"),
         normalized_gender(F.col("gender")).alias("gender"),
         "uploaded_at", "object_id", "record_no",
@@ -290,15 +294,15 @@ def ingest_all_landed_objects(objects: DataFrame, records: DataFrame) -> DataFra
 # Query entry points over a folder of Parquet tables.
 
 def _tables(spark: SparkSession, tables: str):
-    return read_table(spark, tables, "landed_objects"), read_table(spark, tables, "object_records", spread=True)
+    return read_table(spark, tables, "landed_objects"), read_table(spark, tables, "object_records")
 
 
 def age_histogram_query(spark: SparkSession, tables: str) -> DataFrame:
-    return age_histogram(read_table(spark, tables, "object_records", spread=True))
+    return age_histogram(read_table(spark, tables, "object_records"))
 
 
 def approx_age_quantiles_query(spark: SparkSession, tables: str) -> DataFrame:
-    return approx_age_quantiles(read_table(spark, tables, "object_records", spread=True))
+    return approx_age_quantiles(read_table(spark, tables, "object_records"))
 
 
 def approx_distinct_person_ids_query(spark: SparkSession, tables: str) -> DataFrame:
@@ -374,10 +378,11 @@ def record_validation_quarantine_query(spark: SparkSession, tables: str) -> Data
     from landfall.session import scratch_path
 
     work = scratch_path(spark, "record_validation_quarantine")
-    clean_path, quarantine_path = route_records(validate_records(*_tables(spark, tables)), work)
-    clean = spark.read.parquet(clean_path).select("object_id", "record_no", F.lit("valid").alias("status"))
-    bad = spark.read.parquet(quarantine_path).select("object_id", "record_no", "status")
-    return clean.unionByName(bad)
+    route_records(validate_records(*_tables(spark, tables)), work)
+    # Read from the base folder with a declared schema, as either table's folder is absent if it has no rows.
+    routed = spark.read.schema("object_id bigint, record_no bigint, status string, route string").parquet(work)
+    return routed.select("object_id", "record_no", F.when(F.col("route") == "clean", "valid").otherwise(
+        F.col("status")).alias("status"))
 
 
 PEOPLE_KEYED_DDL = ("id INT, name STRING, age INT, gender STRING, uploaded_at TIMESTAMP, "
@@ -492,7 +497,7 @@ def filter_min_value_query(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records with age at least 25 (null ages dropped)."""
     from landfall.operators.transforms import keep_at_least
 
-    typed = records_by_position(read_table(spark, tables, "object_records", spread=True))
+    typed = records_by_position(read_table(spark, tables, "object_records"))
     return keep_at_least(typed, "age").select("object_id", "record_no", *PEOPLE_COLUMNS)
 
 
@@ -500,7 +505,7 @@ def lowercase_column_query(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records with gender lower-cased in place (no trimming)."""
     from landfall.operators.transforms import lowercase
 
-    typed = records_by_position(read_table(spark, tables, "object_records", spread=True))
+    typed = records_by_position(read_table(spark, tables, "object_records"))
     return lowercase(typed, "gender").select("object_id", "record_no", *PEOPLE_COLUMNS)
 
 
@@ -508,13 +513,12 @@ def band_column_query(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records of age at least 25 with age replaced by its band."""
     from landfall.operators.transforms import band, keep_at_least
 
-    typed = records_by_position(read_table(spark, tables, "object_records", spread=True))
+    typed = records_by_position(read_table(spark, tables, "object_records"))
     return band(keep_at_least(typed, "age"), "age").select("object_id", "record_no", *PEOPLE_COLUMNS)
 
 
 _TYPED_OUT = f"SELECT object_id, record_no, id, name, age, gender FROM {_TYPED}"
 ADULT_RECORDS_SQL = _TYPED_OUT + " WHERE age >= 25"
-LOWERCASE_GENDER_SQL = f"SELECT object_id, record_no, id, name, age, lower(gender) AS gender FROM {_TYPED}"
 BANDED_RECORDS_SQL = f"""SELECT object_id, record_no, id, name,
   CASE WHEN age < 35 THEN 'young' WHEN age < 50 THEN 'middle-aged' ELSE 'senior' END AS age, gender
 FROM {_TYPED} WHERE age >= 25"""

@@ -28,8 +28,10 @@ def file_headers(spark: SparkSession, path: str, width: int = WIDTH) -> DataFram
                 F.monotonically_increasing_id().alias("_pos"))
     )
     first = raw.groupBy("file_name").agg(F.min(F.struct("_pos", *cols)).alias("_h"))
-    fields = F.filter(F.array(*[F.col(f"_h.{c}") for c in cols]), lambda x: x.isNotNull())
-    return first.select("file_name", fields.alias("header"))
+    # Blank names in between stay, so a header with one is not taken for a shorter header.
+    names = F.array(*[F.coalesce(F.col(f"_h.{c}"), F.lit("")) for c in cols])
+    used = F.greatest(*[F.when(F.col(f"_h.{c}").isNotNull(), i).otherwise(0) for i, c in enumerate(cols, 1)])
+    return first.select("file_name", F.slice(names, F.lit(1), used).alias("header"))
 
 
 def header_matches(header, expected=EXPECTED):

@@ -7,14 +7,14 @@ read back from every part file of the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path`` as lines: columns path and line (the ``value`` of each line)."""
+    """Every file under ``path`` as lines: columns path and line, which keeps a carriage return at its end."""
     return (
-        spark.read.option("recursiveFileLookup", "true").text(path)
+        spark.read.options(recursiveFileLookup="true", lineSep="\n").text(path)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     )
 
@@ -27,9 +27,12 @@ def write_counts(counts: DataFrame, path: str, key: str = "word", value: str = "
 
 def read_counts(spark: SparkSession, path: str, key: str = "word", value: str = "count") -> DataFrame:
     """Read every part of a counts output: the key is all text before the last tab."""
-    lines = spark.read.text(path)
-    m = F.regexp_extract(F.col("value"), r"^(.*)\t([0-9]+)$", 1)
-    n = F.regexp_extract(F.col("value"), r"^(.*)\t([0-9]+)$", 2)
-    return lines.where(F.col("value").rlike(r"\t[0-9]+$")).select(
-        m.alias(key), n.cast("bigint").alias(value)
-    )
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.where(F.col("value").rlike(r"\t[0-9]+\z")).select(*key_and_count(F.col("value"), key, value))
+
+
+def key_and_count(line: Column, key: str = "word", value: str = "count") -> tuple[Column, Column]:
+    """The two columns of a ``key<TAB>value`` line, split at its last tab."""
+    count = F.substring_index(line, "\t", -1)
+    text = F.substring(line, F.lit(1), F.char_length(line) - F.char_length(count) - 1)
+    return text.alias(key), count.cast("bigint").alias(value)

@@ -105,7 +105,7 @@ def valid_people(tables):
     out = []
     for oid, no, t, n, h, vals in by_name(tables):
         if status_of(t, n, h, vals) == "valid":
-            out.append((int(vals["id"]), vals["name"] if vals["name"] != "" else None, int(vals["age"]),
+            out.append((int(vals["id"]), vals["name"], int(vals["age"]),
                         norm_gender(vals["gender"]), up[oid], oid, no))
     return out
 

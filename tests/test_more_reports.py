@@ -12,21 +12,21 @@ from landfall.plans import corpus, records
 from tests import brute_records as br
 
 SCALES = ["odd", "sf0.01"]
-DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-INT = re.compile(r"^[+-]?[0-9]+$")
+DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+INT = re.compile(r"^[+-]?[0-9]+")
 
 
 def _infer(vals):
     vals = [v for v in vals if v is not None]
     if not vals:
-        return "string"
-    if all(INT.match(v) and -(2 ** 63) <= int(v) < 2 ** 63 for v in vals):
-        return "bigint"
-    if all(DEC.match(v) for v in vals):
-        return "double"
+        return "STRING"
+    if all(INT.fullmatch(v) and -(2 ** 63) <= int(v) < 2 ** 63 for v in vals):
+        return "BIGINT"
+    if all(DEC.fullmatch(v) for v in vals):
+        return "DOUBLE"
     if all(v.lower() in ("true", "false") for v in vals):
-        return "boolean"
-    return "string"
+        return "BOOLEAN"
+    return "STRING"
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -110,7 +110,7 @@ def test_approximations(spark, data_root, scale):
             continue
         f = (br.fields(text) + [None] * 4)[:4]
         a = f[2]
-        typed.append(int(a) if a is not None and INT.match(a) and -(2 ** 31) <= int(a) < 2 ** 31 else None)
+        typed.append(int(a) if a is not None and INT.fullmatch(a) and -(2 ** 31) <= int(a) < 2 ** 31 else None)
     ages = sorted(a for a in typed if a is not None)
     n = len(ages)
     for r in records.approx_age_quantiles_query(spark, t).collect():
@@ -206,7 +206,7 @@ def test_distinct_person_ids_within_two_percent(spark, data_root, scale):
         if text == "":
             continue
         v = (br.fields(text) + [None])[0]
-        if v is not None and INT.match(v) and -(2 ** 31) <= int(v) < 2 ** 31:
+        if v is not None and INT.fullmatch(v) and -(2 ** 31) <= int(v) < 2 ** 31:
             ids[bucket[oid]].add(int(v))
     got = {r.bucket: r.distinct_ids for r in records.approx_distinct_person_ids_query(spark, t).collect()}
     assert set(got) == set(ids)
