@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from landfall.sources import fs
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -50,6 +52,26 @@ def schema_mismatch(expected: StructType, actual: StructType) -> str | None:
     return None
 
 
+def attach_table(spark: SparkSession, name: str, schema: StructType, provider: str = "parquet") -> bool:
+    """Declare the table over the files it already has in its namespace's folder; False if there are none.
+
+    A session whose catalog is not persistent finds the tables of earlier
+    processes this way.  Dropping an attached table leaves its files.
+    """
+    namespace, table = name.rsplit(".", 1)
+    folder = f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table.lower()}"
+    names = fs.list_names(spark, folder)
+    if not names:
+        return False
+    if any(not n.startswith(("_", ".")) for n in names):
+        diff = schema_mismatch(schema, spark.read.format(provider).load(folder).schema)
+        if diff:
+            raise ValueError(f"the files of table {name} have another schema: {diff}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING {provider} LOCATION '{folder}'")
+    return True
+
+
 def ensure_table(spark: SparkSession, name: str, schema: StructType | str, provider: str = "parquet") -> None:
     """Create the table if absent, leaving existing rows alone.
 
@@ -63,6 +85,8 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType | str, provi
         if diff:
             raise ValueError(f"table {name} exists with another schema: {diff}")
         return
+    if attach_table(spark, name, schema, provider):
+        return
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING {provider}")
 

@@ -10,10 +10,11 @@ and split quoted line breaks on read; these options replace them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall.functions.csvrec import split_record
 from landfall.functions.nulls import NULL_TOKENS_WITH_EMPTY, null_if_token
 from landfall.functions.parse import strict_int
 from landfall.sources import fs
@@ -50,6 +51,17 @@ CSV_READ_OPTIONS = {
     "maxCharsPerColumn": "-1",
 }
 
+# Reads each record whole: one with more fields than the single declared column
+# keeps its text in ``record``, whatever its width.
+RECORD_READ_OPTIONS = CSV_READ_OPTIONS | {"header": "false", "columnNameOfCorruptRecord": "record"}
+RECORD_SCHEMA = "only string, record string"
+
+
+def record_fields() -> Column:
+    """All fields of a row read with ``RECORD_READ_OPTIONS`` and ``RECORD_SCHEMA``; an empty field is the empty string."""
+    return F.when(F.col("record").isNull(), F.array(F.coalesce("only", F.lit("")))).otherwise(split_record(F.col("record")))
+
+
 def object_uri(root: str, bucket: str, key: str) -> str:
     """URI of an object in a store laid out as ``root/bucket/key`` (``s3a://`` or a folder)."""
     return f"{root.rstrip('/')}/{bucket}/{key}"

@@ -58,6 +58,28 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fsys.mkdirs(p)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as the file ``path``, replacing an earlier one."""
+    p, fsys = _path(spark, path)
+    out = fsys.create(p, True)
+    try:
+        out.writeUTF(text)
+    finally:
+        out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that ``write_note`` left in ``path``, or None if there is no such file."""
+    p, fsys = _path(spark, path)
+    if not fsys.exists(p):
+        return None
+    file = fsys.open(p)
+    try:
+        return str(file.readUTF())
+    finally:
+        file.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of directory ``path``."""
     p, fsys = _path(spark, path)

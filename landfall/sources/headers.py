@@ -11,27 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.sources.csv import CSV_READ_OPTIONS, read_csv, string_schema
+from landfall.sources.csv import RECORD_READ_OPTIONS, RECORD_SCHEMA, read_csv, record_fields
 from landfall.sources.objects import BOM
 
 EXPECTED = ("id", "name", "age", "gender")
-WIDTH = 32
-
-
-def file_headers(spark: SparkSession, path: str, width: int = WIDTH) -> DataFrame:
-    """One row per file under ``path``: file_name and its header fields (array of text)."""
-    cols = [f"c{i}" for i in range(1, width + 1)]
-    raw = (
-        spark.read.options(**dict(CSV_READ_OPTIONS, header="false"))
-        .schema(string_schema(cols)).csv(path)
-        .select(*cols, F.col("_metadata.file_name").alias("file_name"),
-                F.monotonically_increasing_id().alias("_pos"))
-    )
-    first = raw.groupBy("file_name").agg(F.min(F.struct("_pos", *cols)).alias("_h"))
-    # Blank names in between stay, so a header with one is not taken for a shorter header.
-    names = F.array(*[F.coalesce(F.col(f"_h.{c}"), F.lit("")) for c in cols])
-    used = F.greatest(*[F.when(F.col(f"_h.{c}").isNotNull(), i).otherwise(0) for i, c in enumerate(cols, 1)])
-    return first.select("file_name", F.slice(names, F.lit(1), used).alias("header"))
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under ``path``: file_name and its header fields (array of text), blank ones included."""
+    rows = spark.read.options(**RECORD_READ_OPTIONS).schema(RECORD_SCHEMA).csv(path).select(
+        "only", "record", F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_pos"))
+    first = rows.groupBy("file_name").agg(F.min(F.struct("_pos", "only", "record")).alias("_h"))
+    return first.select("file_name", "_h.*").select("file_name", record_fields().alias("header"))
 
 
 def header_matches(header, expected=EXPECTED):

@@ -14,33 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.nulls import null_if_token
-from landfall.sources.csv import CSV_READ_OPTIONS, STAGING_WRITE_OPTIONS, string_schema
+from landfall.sources.csv import (CSV_READ_OPTIONS, RECORD_READ_OPTIONS, RECORD_SCHEMA, STAGING_WRITE_OPTIONS,
+                                  record_fields)
 from landfall.sources.objects import BOM, PEOPLE_COLUMNS
 from landfall.streaming.sinks import trigger_options
 
-WIDTH = 32
 
+def map_by_header(rows: DataFrame) -> DataFrame:
+    """Map headerless records (``fields``, ``file_path``, ``_pos``) to people columns by each file's header.
 
-def map_by_header(rows: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Map headerless CSV rows (c1..cW, file_path, _pos) to people columns by each file's header.
-
-    The header row of a file is its row with the least ``_pos``; names lose a
-    byte-order mark, surrounding spaces and case.  Header rows are dropped.
+    The header of a file is its record with the least ``_pos``; names lose a
+    byte-order mark, surrounding spaces and case.  Headers are dropped.
     """
-    cols = [f"c{i}" for i in range(1, width + 1)]
-    first = rows.groupBy("file_path").agg(F.min(F.struct("_pos", *cols)).alias("_h"))
-    names = F.array(*[F.lower(F.trim(F.regexp_replace(F.coalesce(F.col(f"_h.{c}"), F.lit("")), "^" + BOM, "")))
-                      for c in cols])
+    first = rows.groupBy("file_path").agg(F.min(F.struct("_pos", "fields")).alias("_h"))
+    names = F.transform("_h.fields", lambda x: F.lower(F.trim(F.regexp_replace(x, "^" + BOM, ""))))
     layout = first.select(
         "file_path", F.col("_h._pos").alias("_hpos"),
         *[F.array_position(names, c).cast("int").alias(f"_p_{c}") for c in PEOPLE_COLUMNS],
     )
     data = rows.join(layout, "file_path").where(F.col("_pos") != F.col("_hpos"))
-    arr = F.array(*[F.col(c) for c in cols])
     return data.select(
         "file_path",
-        *[F.when(F.col(f"_p_{c}") > 0, null_if_token(F.element_at(arr, F.col(f"_p_{c}")))).alias(c)
-          for c in PEOPLE_COLUMNS],
+        *[null_if_token(F.get("fields", F.col(f"_p_{c}") - 1)).alias(c) for c in PEOPLE_COLUMNS],
     )
 
 
@@ -48,12 +43,11 @@ def run_landing_stream(spark: SparkSession, landing: str, staging: str, checkpoi
                        object_id_pattern: str = r"(\d+)\.csv$", trigger="available_now",
                        max_files_per_trigger: int | None = None):
     """Stage each new object of ``landing`` once, as ``staging/batch=<b>/object_id=<id>/``."""
-    cols = [f"c{i}" for i in range(1, WIDTH + 1)]
-    reader = spark.readStream.options(**dict(CSV_READ_OPTIONS, header="false"))
+    reader = spark.readStream.options(**RECORD_READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.schema(string_schema(cols)).csv(landing).select(
-        *cols, F.col("_metadata.file_path").alias("file_path"),
+    raw = reader.schema(RECORD_SCHEMA).csv(landing).select(
+        record_fields().alias("fields"), F.col("_metadata.file_path").alias("file_path"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

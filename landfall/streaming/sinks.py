@@ -3,9 +3,9 @@
 ``append_stream`` appends a stream to a catalog table through Spark's file
 sink, whose log gives exactly-once files.  Two guards turn silent failures into
 errors: a table whose schema differs from the stream's (Spark would accept the
-write and fail only on a later read), and a fresh checkpoint pointed at a table
-that already holds stream output (Spark's sink log would treat the new batch 0
-as done and skip its rows).
+write and fail only on a later read), and a checkpoint pointed at a table that
+holds another stream's output (Spark's sink log would treat batches of the same
+number as done and skip their rows).
 
 ``BatchTable`` is for ``foreachBatch`` jobs: each micro-batch overwrites only
 its own ``batch_id`` partition, so replaying a batch after a restart leaves
@@ -14,6 +14,8 @@ the table unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,24 +25,39 @@ from landfall import catalog
 from landfall.sources import fs
 
 SINK_LOG = "_spark_metadata"
+OWNER_MARK = "_stream_owner"
 DEFAULT_TRIGGER = "10 seconds"
 
 
-def _checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
-    return not fs.has_children(spark, f"{checkpoint}/commits")
+def claim_location(spark: SparkSession, location: str, checkpoint: str) -> None:
+    """Tie the table files at ``location`` to ``checkpoint``, by the same mark in both.
+
+    The marks are written before the first batch, so a stream that stopped at
+    any moment may go on.  Raises if either side already belongs to another
+    stream: output under a foreign checkpoint would be skipped without notice.
+    """
+    marks = f"{location}/{OWNER_MARK}", f"{checkpoint}/{OWNER_MARK}"
+    table_mark, stream_mark = (fs.read_note(spark, m) for m in marks)
+    if table_mark is not None and table_mark == stream_mark:
+        return
+    if fs.has_children(spark, f"{location}/{SINK_LOG}"):
+        raise RuntimeError(
+            f"{location} already holds stream output that checkpoint {checkpoint} did not write; new rows would be "
+            "skipped. Resume with the table's checkpoint or rebuild the table."
+        )
+    if fs.has_children(spark, f"{checkpoint}/offsets"):
+        raise RuntimeError(f"checkpoint {checkpoint} belongs to another stream or table; files it has read would be skipped")
+    mark = uuid.uuid4().hex
+    for path in marks:
+        fs.write_note(spark, path, mark)
 
 
 def guard_stream_target(spark: SparkSession, df: DataFrame, table: str, checkpoint: str) -> None:
-    """Raise if ``table``'s schema differs from ``df``'s, or if a new checkpoint meets old output."""
+    """Raise if ``table``'s schema differs from ``df``'s, or if the table or the checkpoint belongs to another stream."""
     diff = catalog.schema_mismatch(catalog.table_schema(spark, table), df.schema)
     if diff:
         raise ValueError(f"cannot stream into {table}: {diff}")
-    location = catalog.table_location(spark, table)
-    if fs.has_children(spark, f"{location}/{SINK_LOG}") and _checkpoint_is_new(spark, checkpoint):
-        raise RuntimeError(
-            f"table {table} already holds committed stream output but checkpoint {checkpoint} is new; "
-            "its rows would be skipped. Resume with the table's checkpoint or rebuild the table."
-        )
+    claim_location(spark, catalog.table_location(spark, table), checkpoint)
 
 
 def trigger_options(trigger) -> dict:
