@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from landfall import catalog
 from landfall.operators.transforms import band_expr, people_transform
+from landfall.sources.csv import bind_people
 from landfall.streaming.sinks import DEFAULT_TRIGGER, BatchTable, append_stream, trigger_options
-from landfall.streaming.sources import stream_people
+from landfall.streaming.sources import stream_csv, stream_people
 
 PEOPLE_TABLE = "people_db.people"
 PEOPLE_TABLE_DDL = "id INT, name STRING, age STRING, gender STRING"
@@ -81,20 +82,25 @@ def run_people_stream_with_audit(
     """People stream that records, per file read, its data rows and the rows kept.
 
     The audit rows are written in the micro-batch that commits the file.
+    Headers are read as rows and told apart here, so that a file with nothing
+    but a header has an audit row too.
     """
-    parsed = stream_people(spark, staging)
+    raw = stream_csv(spark, staging, skip_header=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        people.write(people_transform(batch).select(*PEOPLE_COLUMNS), batch_id)
-        counts = batch.groupBy("file_name").agg(
+        # Position within the batch: a file is read in order by one task, its header first.
+        placed = batch.withColumn("place", F.monotonically_increasing_id()).persist()
+        headers = placed.groupBy("file_name").agg(F.min("place").alias("place"))
+        rows = bind_people(placed.join(headers, ["file_name", "place"], "left_anti"))
+        people.write(people_transform(rows).select(*PEOPLE_COLUMNS), batch_id)
+        counts = rows.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.col("age") >= 25, 1)).alias("rows_kept"),
         )
-        audit.write(counts, batch_id)
-        batch.unpersist()
+        audit.write(headers.select("file_name").join(counts, "file_name", "left").fillna(0, ["rows_read", "rows_kept"]), batch_id)
+        placed.unpersist()
 
-    q = (parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    q = (raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(**trigger_options(trigger)).start())
     return _drain_or_return(q, trigger)
 

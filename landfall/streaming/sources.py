@@ -15,13 +15,15 @@ from landfall.sources.csv import CSV_READ_OPTIONS, bind_people, string_schema
 
 def stream_csv(
     spark: SparkSession, path: str, names=("id", "name", "age", "gender"),
-    max_files_per_trigger: int | None = None, multi_line: bool = True,
+    max_files_per_trigger: int | None = None, multi_line: bool = True, skip_header: bool = True,
 ) -> DataFrame:
     """Stream the headered CSV files of ``path`` as string fields bound by position.
 
     Adds file_name and arrival (the file's modification time) to each row.
+    Without ``skip_header`` a file's header is its first row.
     """
-    reader = spark.readStream.options(**dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower()))
+    reader = spark.readStream.options(**dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower(),
+                                               header=str(skip_header).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.schema(string_schema(list(names))).csv(path)
