@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("sql", help="run SQL over the managed tables and print the result")
     p.add_argument("query")
-    p.add_argument("--namespace-location", default=None, help="the people table's folder, as given to the stream job")
+    p.add_argument("--namespace-location", default=None, help="location of people_db, as given to the stream job")
     p.add_argument("--rows", type=int, default=100)
 
     args = parser.parse_args(argv)
@@ -68,9 +68,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"wrote {n} word counts to {args.output}")
     elif args.job == "sql":
         from landfall.catalog import query
-        from landfall.streaming.people import prepare_people_table
+        from landfall.streaming.people import find_people_table
 
-        prepare_people_table(spark, namespace_location=args.namespace_location)
+        find_people_table(spark, args.namespace_location)
         query(spark, args.query).show(args.rows, truncate=False)
     return 0
 

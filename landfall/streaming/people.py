@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall import catalog
 from landfall.operators.transforms import band_expr, people_transform
@@ -35,6 +36,13 @@ def prepare_people_table(spark: SparkSession, table: str = PEOPLE_TABLE,
     catalog.ensure_table(spark, table, PEOPLE_TABLE_DDL, provider)
 
 
+def find_people_table(spark: SparkSession, namespace_location: str | None = None) -> None:
+    """Declare the people table over files of earlier processes, where the session's catalog is not persistent."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and not catalog.table_exists(spark, PEOPLE_TABLE):
+        catalog.ensure_namespace(spark, PEOPLE_TABLE.split(".")[0], namespace_location)
+        catalog.attach_table(spark, PEOPLE_TABLE, StructType.fromDDL(PEOPLE_TABLE_DDL))
+
+
 def run_people_stream(
     spark: SparkSession, staging: str, checkpoint: str, table: str = PEOPLE_TABLE,
     namespace_location: str | None = None, provider: str = "parquet", trigger=DEFAULT_TRIGGER,

@@ -36,6 +36,16 @@ def test_a_new_process_goes_on_with_the_table(work):
         assert f"ROWS {n}" in run.stdout, run.stderr[-2000:]
 
 
+def test_sql_job_finds_the_table_of_the_stream_job(work):
+    _stage(f"{work}/staging", "1.csv", "id,name,age,gender", "1,Made Up,40,Male")
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
+                        "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+    for job in (["stream", "staging", "ck", "--trigger", "available_now"], ["sql", "SELECT name, age FROM people_db.people"]):
+        run = subprocess.run([sys.executable, "-m", "landfall", *job], cwd=work, env=env, capture_output=True, text=True, timeout=120)
+        assert run.returncode == 0, run.stderr[-2000:]
+    assert "|Made Up|middle-aged|" in run.stdout
+
+
 def test_crash_before_the_first_commit_and_foreign_checkpoints(spark, work):
     def run(staging, checkpoint, table):
         run_people_stream(spark, f"{work}/{staging}", f"{work}/{checkpoint}", table=table,
