@@ -2,8 +2,8 @@
 
 Consecutive documents are gathered into shards of bounded size.  Each shard
 has a BM25 inverted index over its token ids.  A window starts with a seed
-document, and the best unused matches for the seed's most telling terms fill
-the rest of it; the document that reaches the window's end is cut there and
+document, and the unused documents with the best scores for all of the seed's
+terms fill the rest of it; the document that reaches the window's end is cut there and
 its remainder is the next window's seed.  Every window but the last of a shard
 is therefore full, and what is left over at a shard's end goes into sequences
 whose lengths are powers of two, which need no padding.
@@ -27,7 +27,10 @@ K1, B = 1.2, 0.75
 
 
 class LexicalIndex:
-    """BM25 postings of one shard: for each term, its documents and their scores."""
+    """BM25 postings of one shard: for each term, its documents and their scores.
+
+    Terms of more than an eighth of the documents have a row of all scores instead.
+    """
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray):
         self.ids, self.sizes, self.ends = ids, sizes, np.cumsum(sizes)
@@ -35,49 +38,49 @@ class LexicalIndex:
         # Ids under 65,536 sort in linear time as 16-bit integers.
         terms = ids.astype(np.uint16) if len(ids) and ids.max() < 1 << 16 else ids
         order = np.argsort(terms, kind="stable")
-        term, doc = ids[order], np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+        term, doc = terms[order], np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
         new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])])[:len(term)])
         often = np.diff(np.append(new, len(term)))
         self.docs, terms = doc[new], term[new]
-        n_terms = int(ids.max()) + 1 if len(ids) else 0
-        found_in = np.bincount(terms, minlength=n_terms)
+        found_in = np.bincount(terms, minlength=int(ids.max()) + 1 if len(ids) else 0)
         self.first = np.concatenate([[0], np.cumsum(found_in)])
-        self.idf = np.log(1 + (n - found_in + 0.5) / (found_in + 0.5))
-        self.telling = np.where(found_in > 1, self.idf, 0.0)  # a term of one document finds no neighbour
+        idf = np.log(1 + (n - found_in + 0.5) / (found_in + 0.5))
         length = K1 * (1 - B + B * sizes / max(sizes.mean(), 1)) if n else np.zeros(0)
-        self.scores = self.idf[terms] * often * (K1 + 1) / (often + length[self.docs])
-
-    def neighbours(self, doc: int, unused: np.ndarray, terms: int) -> np.ndarray:
-        """Unused documents that share any of the ``terms`` most telling terms of ``doc``, best first."""
+        self.scores = idf[terms] * often * (K1 + 1) / (often + length[self.docs])
+        common = np.flatnonzero(found_in * 8 > n)
+        self.row = np.full(len(found_in), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), n), np.float32)
+        for row, t in zip(self.rows, common):
+            span = slice(self.first[t], self.first[t + 1])
+            row[self.docs[span]] = self.scores[span]
+
+    def scores_for(self, doc: int) -> np.ndarray:
+        """The BM25 score of every document for all distinct terms of ``doc``."""
         own = np.unique(self.ids[self.ends[doc] - self.sizes[doc]:self.ends[doc]])
-        if len(own) > terms:
-            own = own[np.argpartition(-self.telling[own], terms)[:terms]]
-        spans = [slice(self.first[t], self.first[t + 1]) for t in own[self.telling[own] > 0]]
-        if not spans:
-            return np.zeros(0, np.int64)
-        docs = np.concatenate([self.docs[s] for s in spans])
-        score = np.bincount(docs, np.concatenate([self.scores[s] for s in spans]), len(unused)) * unused
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
-
-
-def reading_order(index: LexicalIndex, window: int, terms: int = 12) -> np.ndarray:
+        row = self.row[own]
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[row[row >= 0]] = 1
+        score = asked @ self.rows
+        rare = own[row < 0]
+        spans = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.first[rare + 1].tolist()) if b - a > 1]
+        if spans:  # a term of one document finds no other
+            docs = np.concatenate([self.docs[s] for s in spans])
+            score += np.bincount(docs, np.concatenate([self.scores[s] for s in spans]), len(score))
+        return score
+
+
+def reading_order(index: LexicalIndex, window: int) -> np.ndarray:
     """All documents of a shard, in the order in which they fill windows of ``window`` tokens."""
     n, sizes = len(index.sizes), index.sizes.tolist()
-    unused, order = np.ones(n, bool), np.zeros(n, np.int64)
-    at, seed, found, next_unused = 0, None, iter(()), 0
+    used, order, score = np.zeros(n, bool), np.zeros(n, np.int64), np.zeros(n, np.float32)
+    at = 0
     for k in range(n):
-        if seed is None and k:
-            seed = order[k - 1]
-            found = iter(index.neighbours(seed, unused, terms).tolist())
-        doc = next((d for d in found if unused[d]), None)
-        if doc is None:
-            while not unused[next_unused]:
-                next_unused += 1
-            doc = next_unused
-        order[k], unused[doc] = doc, False
-        if (at + sizes[doc]) // window > at // window:
-            seed = None  # the document reaches into the next window and is its seed
+        doc = int(score.argmax())  # without any related document left, the next one
+        order[k], used[doc], score[doc] = doc, True, -1
+        if not k or (at + sizes[doc]) // window > at // window:
+            # The first document is a seed, and so is each that reaches into the next window.
+            score = np.where(used, np.float32(-1), index.scores_for(doc))
         at += sizes[doc]
     return order
 

@@ -2,7 +2,7 @@
 
 import io
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -83,6 +83,20 @@ def test_related_documents_share_a_window():
     assert sorted(order) == list(range(6)) and set(order[:3]) == {0, 2, 4}
 
 
+def test_all_terms_of_a_seed_count():
+    rng = np.random.default_rng(5)
+    docs = [rng.integers(0, 400, rng.integers(20, 90)) for _ in range(60)]
+    sizes, found_in = np.array([len(d) for d in docs]), Counter(t for d in docs for t in set(d.tolist()))
+    index = LexicalIndex(np.concatenate(docs).astype(np.uint32), sizes)
+    for seed in (0, 31, 59):
+        for other, score in enumerate(index.scores_for(seed)):
+            often = Counter(docs[other].tolist())
+            norm = 1.2 * (0.25 + 0.75 * sizes[other] / sizes.mean())
+            expected = sum(np.log(1 + (60 - found_in[t] + 0.5) / (found_in[t] + 0.5)) * often[t] * 2.2 / (often[t] + norm)
+                           for t in set(docs[seed].tolist()))
+            assert other == seed or score == pytest.approx(expected, rel=1e-4)
+
+
 def test_cut_leaves_no_gap():
     doc, start, length, sequence, offset = cut(np.array([5, 1, 30]), 8)
     assert length.sum() == 36 and sequence.max() == 4 and length[sequence == 4].sum() == 4
