@@ -83,6 +83,16 @@ def test_related_documents_share_a_window():
     assert sorted(order) == list(range(6)) and set(order[:3]) == {0, 2, 4}
 
 
+def test_related_documents_meet_from_the_whole_corpus(spark):
+    topics = ["river boat water fish", "engine wheel road driver", "violin concert music song", "bread flour oven baker"]
+    rows = [(i, f"{topics[i % 4]} " * 25) for i in range(160)]
+    got = pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), default_tokenizer(), 2, window=512, shard_bytes=25_000)
+    sequences = defaultdict(set)
+    for r in got.collect():
+        sequences[r.sequence_id].add(r.doc_id % 4)
+    assert sum(len(s) == 1 for s in sequences.values()) > 0.8 * len(sequences)
+
+
 def test_all_terms_of_a_seed_count():
     rng = np.random.default_rng(5)
     docs = [rng.integers(0, 400, rng.integers(20, 90)) for _ in range(60)]
