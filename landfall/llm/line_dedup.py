@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from landfall.llm.frames import documents, row_key, saved
 
 MIN_SITES = 3
-MIN_CHARS = 16
+MIN_CHARS = 1  # only blank lines are exempt
 SKETCH_LG_K = 8
 STANDARD_ERROR = 1.04 / (1 << SKETCH_LG_K) ** 0.5
 
@@ -52,7 +52,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", doc_id: str = "doc
     """``docs`` with the lines of ``text`` removed that occur on at least ``min_sites`` distinct sites.
 
     Lines are compared without surrounding blanks, and shorter ones than
-    ``min_chars`` characters always stay.  Of each removed line the occurrence
+    ``min_chars`` characters, by default only blank ones, always stay.  Of each removed line the occurrence
     in the document with the least id stays, the first one there.  No row is
     dropped: a text may become empty.  A null text stays null and a null site
     counts as no site; rows that repeat an id and text are treated alike.  All

@@ -61,6 +61,12 @@ def test_shared_lines_are_removed_once(spark):
     assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_short_shared_lines_are_removed_too(spark):
+    docs = frame(spark, [(i, f"own text {i}\n\nMenu", site) for i, site in enumerate("abc")])
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs, min_sites=3).collect()}
+    assert got == {0: "own text 0\n\nMenu", 1: "own text 1\n", 2: "own text 2\n"}
+
+
 @pytest.mark.parametrize("goal", [{"max_passes": 2.0}, {"max_passes": None, "entropy": 0.95}])
 def test_mix_keeps_all_documents_and_reaches_its_goal(spark, goal):
     rows = [(i, "w " * 9, "big" if i % 4 else f"small{i % 3}") for i in range(1200)] + [(None, None, None), (1, "w " * 9, "big")]
