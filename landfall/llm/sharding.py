@@ -1,15 +1,18 @@
 """Corpus shards that are balanced in bytes, tokens and rows at once.
 
 Documents are grouped by text, so that copies lie together.  Small groups are
-dealt by hash into a fixed number of bins, and a group too large for that is
-split into bins of its own; every bin is then a small part of a shard.  The
-bins' sizes, a few thousand rows whatever the corpus, are placed on the Spark
-driver by vector packing: largest first, each into the shard whose remaining
-capacity has the highest dot product with the bin's sizes.
+dealt by hash into a fixed number of bins, and a group too large for that has
+bins of its own; every bin is then a small part of a shard.  The bins' sizes, a
+few thousand rows whatever the corpus, are placed on the Spark driver by vector
+packing: largest first, each into the shard whose remaining capacity has the
+highest dot product with the bin's sizes.  All bins of a large group are placed
+as one, and separately only if no shard has room for the whole group.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +23,22 @@ BINS_PER_SHARD = 256
 SIZES = ("bytes", "tokens", "rows")
 
 
-def place(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each bin; ``sizes`` has a row for each bin and a column for each measure."""
+def place(sizes: np.ndarray, shards: int, groups: list[list[int]]) -> np.ndarray:
+    """The shard of each bin; ``sizes`` has a row for each bin and a column for each measure.
+
+    ``groups`` lists the bins that belong together; they share a shard if they fit into one.
+    """
     share = sizes / np.maximum(sizes.sum(axis=0), 1)
     room = np.full((shards, sizes.shape[1]), 1 / shards)
-    shard = np.zeros(len(sizes), np.int64)
+    shard = np.full(len(sizes), -1)
+    for whole, bins in sorted(((share[bins].sum(axis=0), bins) for bins in groups), key=lambda g: -g[0].max()):
+        fits = (room >= whole).all(axis=1)
+        if fits.any():
+            shard[bins] = best = np.where(fits, room @ whole, -1).argmax()
+            room[best] -= whole
     for k in np.argsort(-share.max(axis=1), kind="stable"):
+        if shard[k] >= 0:
+            continue
         fits = (room >= share[k]).all(axis=1)
         # Once a bin fits nowhere, it goes where it exceeds the capacity least.
         score = np.where(fits, room @ share[k], (room - share[k]).min(axis=1) - 1)
@@ -62,15 +75,20 @@ def assign_shards(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", tex
         "doc_id", "size", "text_crc32", "tokens",
         F.when(F.col("parts").isNull(), F.pmod("group", F.lit(bins))).otherwise(
             F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "parts"))).alias("bin"),
-        F.col("parts").isNotNull().alias("own"),
+        F.col("parts").isNotNull().alias("own"), "group",
     ), "shard-bins")
 
-    sizes = binned.groupBy("own", "bin").agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).orderBy("own", "bin").collect()
-    measured = np.array([r[2:] for r in sizes], dtype=np.float64).reshape(-1, 3)
-    placed, filled, rows_of = place(measured, shards), [0] * shards, []
+    sizes = binned.groupBy("own", "bin").agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1)).alias("rows"),
+                                             F.min("group").alias("group")).orderBy("own", "bin").collect()
+    measured = np.array([r[2:5] for r in sizes], dtype=np.float64).reshape(-1, 3)
+    together = defaultdict(list)
+    for k, r in enumerate(sizes):
+        if r.own:
+            together[r.group].append(k)
+    placed, filled, rows_of = place(measured, shards, list(together.values())), [0] * shards, []
     for r, shard in zip(sizes, placed.tolist()):
         rows_of.append((r.own, r.bin, shard, filled[shard]))
-        filled[shard] += r[4]
+        filled[shard] += r.rows
     where = spark.createDataFrame(rows_of, "own boolean, bin bigint, shard int, first bigint")
     inside = F.row_number().over(Window.partitionBy("own", "bin").orderBy("doc_id")) - 1
     return binned.join(F.broadcast(where), ["own", "bin"]).select(

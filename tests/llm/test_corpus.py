@@ -35,6 +35,16 @@ def test_shards_are_balanced_and_gapless(spark):
     assert sharding.assign_shards(frame(spark, []).limit(0)).count() == 0
 
 
+def test_copies_share_a_shard_if_they_fit(spark):
+    rows = [(i, f"copied text {i % 40}" if i < 2000 else f"text {i}", "s") for i in range(6000)]
+    shards, size = defaultdict(set), Counter()
+    for r in sharding.assign_shards(frame(spark, rows)).collect():
+        shards[rows[r.doc_id][1]].add(r.shard)
+        size[r.shard] += r.size
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(size.values()) < 1.03 * min(size.values())
+
+
 def plain_removal(rows, min_sites, min_chars):
     sites, first = defaultdict(set), {}
     for i, text, source in rows:
