@@ -1,6 +1,6 @@
 """Reports over raw CSV records, parsed in place on the executors.
 
-Records are parsed with ``from_csv`` straight from the records table, either
+Records are parsed straight from the records table, either
 bound by position (as a schema-bound CSV reader binds them) or located by the
 names in their object's header.  The catalogue side of every join is one row
 per object; adaptive execution broadcasts it when it is small and otherwise
@@ -20,7 +20,7 @@ from landfall.operators.schema import inferred_type_expr
 from landfall.operators.transforms import band_expr
 from landfall.session import read_table
 from landfall.sources.objects import (
-    PEOPLE_COLUMNS, current_objects, records_by_name,
+    PEOPLE_COLUMNS, current_objects, records_by_name, records_in_files,
     records_by_position, strip_bom,
 )
 
@@ -40,9 +40,9 @@ def normalized_gender(raw: Column) -> Column:
 
 # Typed, positional reports.
 
-def age_histogram(records: DataFrame) -> DataFrame:
+def age_histogram(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Records per parsed age value, impossible values included."""
-    typed = records_by_position(records)
+    typed = records_by_position(records_in_files(objects, records))
     return typed.where(F.col("age").isNotNull()).groupBy("age").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -68,8 +68,9 @@ def approx_distinct_person_ids(objects: DataFrame, records: DataFrame, lg_k: int
 
 def age_statistics_by_gender(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Count, min, max and mean of parsed ages per normalized gender, current versions only."""
-    current = current_objects(objects).select("object_id")
-    typed = records_by_position(records.join(current, "object_id", "left_semi")).where(F.col("age").isNotNull())
+    current = current_objects(objects)
+    found = records_in_files(current, records.join(current.select("object_id"), "object_id", "left_semi"))
+    typed = records_by_position(found).where(F.col("age").isNotNull())
     g = trim_blanks(F.lower(F.col("gender")))
     return (
         typed.withColumn("gender", F.when(g != "", g))
@@ -85,11 +86,11 @@ def age_statistics_by_gender(objects: DataFrame, records: DataFrame) -> DataFram
 
 def people_per_bucket(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Adults kept by the people transform, per bucket and age band, current versions only."""
-    current = current_objects(objects).select("object_id", "bucket")
-    typed = records_by_position(records.join(current.select("object_id"), "object_id", "left_semi"))
+    current = current_objects(objects).select("object_id", "bucket", "line_break")
+    typed = records_by_position(records_in_files(current, records.join(current.select("object_id"), "object_id", "left_semi")))
     return (
         typed.where(F.col("age") >= 25)
-        .join(current, "object_id")
+        .join(current.select("object_id", "bucket"), "object_id")
         .groupBy("bucket", band_expr(F.col("age")).alias("age_band"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -284,7 +285,8 @@ def conflicting_person_records(objects: DataFrame, records: DataFrame) -> DataFr
 def ingest_all_landed_objects(objects: DataFrame, records: DataFrame) -> DataFrame:
     """People fields of every current object by header name, null spellings removed, text kept."""
     current = current_objects(objects)
-    r = records_by_name(current, records.join(current.select("object_id"), "object_id", "left_semi"))
+    found = records_in_files(current, records.join(current.select("object_id"), "object_id", "left_semi"))
+    r = records_by_name(current, found)
     r = r.where(F.col("record_text") != "")
     return r.join(current.select("object_id", "bucket", "object_key"), "object_id").select(
         "bucket", "object_key", *[null_if_token(F.col(c)).alias(c) for c in PEOPLE_COLUMNS]
@@ -298,7 +300,7 @@ def _tables(spark: SparkSession, tables: str):
 
 
 def age_histogram_query(spark: SparkSession, tables: str) -> DataFrame:
-    return age_histogram(read_table(spark, tables, "object_records"))
+    return age_histogram(*_tables(spark, tables))
 
 
 def approx_age_quantiles_query(spark: SparkSession, tables: str) -> DataFrame:
@@ -473,18 +475,6 @@ _TYPED = f"""(SELECT object_id, record_no,
     nullif(a[4], '') AS gender
   FROM (SELECT object_id, record_no, {_FIELDS} AS a FROM object_records WHERE record_text <> ''))"""
 
-AGE_COUNTS_SQL = f"SELECT age, count(*) AS n FROM {_TYPED} WHERE age IS NOT NULL GROUP BY age"
-
-ADULTS_PER_BUCKET_SQL = f"""
-WITH cur AS (SELECT object_id, bucket FROM (
-  SELECT object_id, bucket, row_number() OVER (PARTITION BY bucket, object_key
-                                               ORDER BY uploaded_at DESC, object_id DESC) AS rn
-  FROM landed_objects) WHERE rn = 1)
-SELECT cur.bucket, CASE WHEN age < 35 THEN 'young' WHEN age < 50 THEN 'middle-aged' ELSE 'senior' END AS age_band,
-       count(*) AS n
-FROM {_TYPED} t JOIN cur USING (object_id) WHERE age >= 25 GROUP BY 1, 2
-"""
-
 DUPLICATE_TEXTS_SQL = """
 SELECT record_text, count(*) AS copies, count(DISTINCT object_id) AS objects FROM object_records
 WHERE record_text <> '' GROUP BY record_text HAVING count(*) >= 2

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.functions.csvrec import split_record
+from landfall.functions.csvrec import field, split_record
 from landfall.functions.nulls import NULL_TOKENS_WITH_EMPTY, null_if_token
 from landfall.functions.parse import strict_int
 from landfall.sources import fs
+from landfall.sources.lines import file_lines, whole_records
 
 BOM = "﻿"
 
@@ -67,21 +68,30 @@ def object_uri(root: str, bucket: str, key: str) -> str:
     return f"{root.rstrip('/')}/{bucket}/{key}"
 
 
-def read_csv_object(
-    spark: SparkSession, root: str, bucket: str = "mybucket", key: str = "people.csv",
-    multi_line: bool = True,
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(headers, data records) of all CSV files under ``path``, each as ``fields`` with its file_path and file_name.
+
+    Quoted fields may hold line breaks, and large files are still read by many
+    tasks.  Blank records are skipped; an empty field is the empty string.
+    """
+    rows = whole_records(file_lines(spark, path), file_lines(spark, path, only_split=True))
+    rows = rows.select("file_path", "file_name", "record", (F.col("run") + F.col("place") == 0).alias("first"))
+    fields = F.when(F.col("record") == "", F.array(F.lit(""))).otherwise(split_record(F.col("record"))).alias("fields")
+    headers, data = rows.where("first"), rows.where("NOT first AND record <> ''")
+    return tuple(part.select("file_path", "file_name", fields) for part in (headers, data))
+
+
+def read_csv_object(spark: SparkSession, root: str, bucket: str = "mybucket", key: str = "people.csv") -> DataFrame:
     """Read one headered CSV object as string columns named by its header.
 
     A leading byte-order mark is removed from the first name; short records
-    are padded with null, extra fields dropped and blank records skipped.
-    ``multi_line=False`` makes a large object splittable across tasks, at the
-    price of quoted line breaks.
+    are padded with null, extra fields dropped and blank records skipped.  An
+    unquoted or quoted empty field is the empty string.
     """
-    opts = dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower(), inferSchema="false")
-    df = spark.read.options(**opts).csv(fs.glob_escape(object_uri(root, bucket, key)))
-    names = [c[1:] if c.startswith(BOM) else c for c in df.columns]
-    return df.toDF(*names)
+    path = fs.glob_escape(object_uri(root, bucket, key))
+    names = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    _, data = read_records(spark, path)
+    return data.select(*(field(F.col("fields"), k).alias(name.removeprefix(BOM)) for k, name in enumerate(names, 1)))
 
 
 def normalize_nulls(df: DataFrame, tokens=NULL_TOKENS_WITH_EMPTY) -> DataFrame:
@@ -149,20 +159,14 @@ def bind_people(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, with_file_name: bool = True, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, with_file_name: bool = True) -> DataFrame:
     """Typed scan of every CSV file under ``path`` against the people schema.
 
-    Each file's first line is a header and is skipped whatever it says; fields
+    Each file's first record is a header and is skipped whatever it says; fields
     bind by position; missing fields are null and extra ones ignored; bad
     values become null and no row is dropped.  With ``with_file_name`` the
     file name of each row is kept as ``file_name``.
     """
-    opts = dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower(), enforceSchema="true")
-    raw = (
-        spark.read.options(**opts)
-        .schema(string_schema(["id", "name", "age", "gender"]))
-        .csv(path)
-    )
-    if with_file_name:
-        raw = raw.withColumn("file_name", F.col("_metadata.file_name"))
-    return bind_people(raw)
+    _, data = read_records(spark, path)
+    raw = data.select(*(field(F.col("fields"), k).alias(c) for k, c in enumerate(("id", "name", "age", "gender"), 1)), "file_name")
+    return bind_people(raw if with_file_name else raw.drop("file_name"))

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from landfall.functions.csvrec import field, split_record
 from landfall.functions.parse import strict_int
+from landfall.session import scratch_path
+from landfall.sources.lines import whole_records
 
+# A record that is one record in any file: every quoted field is closed and followed by a comma or the end.
+SOUND_RECORD = r'\A(?:"(?:[^"]++|"")*+"|[^",\n]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",\n]*+))*+\z'
 PEOPLE_COLUMNS = ("id", "name", "age", "gender")
 BOM = "﻿"
 
@@ -71,6 +75,29 @@ def header_layout(objects: DataFrame) -> DataFrame:
     return objects.select("object_id", header_names(F.col("header_line")).alias("_names")).select(*cols)
 
 
+def records_in_files(objects: DataFrame, records: DataFrame) -> DataFrame:
+    """The records (object_id, record_no, record_text) that a reader of the objects' files finds.
+
+    A quote left open in one record goes on in the next, and a line break outside
+    quotes ends one.  Objects with such records are put together from their lines,
+    in as many tasks as they fill; their records have no ``record_no``.  All other
+    records are returned as they are.
+    """
+    spark, text = records.sparkSession, F.col("record_text")
+    plain = ~text.contains('"') & ~text.contains("\n")
+    loose = records.where(~plain & ~text.rlike(SOUND_RECORD)).select("object_id").distinct()
+    lines = (records.join(loose, "object_id", "left_semi").join(objects.select("object_id", "line_break"), "object_id")
+             .select("object_id", "record_no", F.posexplode(F.split(F.concat("record_text", F.rtrim("line_break", F.lit("\n"))), "\n")).alias("part", "line")))
+    order = ["object_id", "record_no", "part"]
+    path = scratch_path(spark, "record-lines")
+    lines.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
+    stored = spark.read.schema(lines.schema).parquet(path).select(
+        "object_id", (F.shiftleft(part, 40) + F.col("_metadata.file_block_start")).alias("run"), "line")
+    put_together = whole_records(stored).select("object_id", F.lit(None).cast("bigint").alias("record_no"), F.col("record").alias("record_text"))
+    return records.join(loose, "object_id", "left_anti").select("object_id", "record_no", "record_text").unionByName(put_together)
+
+
 def records_by_name(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Raw people fields of every record, located by the object's header names.
 

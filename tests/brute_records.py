@@ -71,6 +71,18 @@ def status_of(text, n_fields, n_header, vals):
     return "valid"
 
 
+def file_rows(tables):
+    """Each object's data records as a reader of its whole file finds them: object_id, header positions, fields."""
+    con = duckdb.connect()
+    rows = con.execute(f"""SELECT object_id, header_line, line_break, string_agg(record_text || line_break, '' ORDER BY record_no)
+        FROM read_parquet('{tables}/landed_objects.parquet') o LEFT JOIN read_parquet('{tables}/object_records.parquet') r USING (object_id)
+        GROUP BY ALL""").fetchall()
+    for oid, header, _, text in rows:
+        for found in csv.reader(io.StringIO(text or "", newline="")):
+            if found not in ([], [""]):
+                yield oid, header_positions(header)[0], found
+
+
 def statuses(tables):
     return {(oid, no): status_of(t, n, h, v) for oid, no, t, n, h, v in by_name(tables)}
 

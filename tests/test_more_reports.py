@@ -61,13 +61,35 @@ def test_ingest_all(spark, data_root, scale):
     objs, _ = br.load(t)
     cur = _current(objs)
     exp = Counter()
-    for oid, no, text, n, h, vals in br.by_name(t):
-        if oid in cur and text != "":
-            exp[(*cur[oid], *[None if vals[c] is None or vals[c] in br.NULLS else vals[c] for c in br.PEOPLE])] += 1
+    for oid, at, found in br.file_rows(t):
+        if oid in cur:
+            vals = [found[at[c] - 1] if c in at and at[c] <= len(found) else None for c in br.PEOPLE]
+            exp[(*cur[oid], *[None if v in br.NULLS else v for v in vals])] += 1
     got = Counter(tuple(r) for r in records.ingest_all_landed_objects_query(spark, t).collect())
     assert got == exp
 
 
+@pytest.mark.parametrize("scale", [*SCALES, "sf0.1"])
+def test_age_reports_count_what_the_files_show(spark, data_root, scale):
+    t = f"{data_root}/{scale}"
+    cur = _current(br.load(t)[0])
+    ages, bands, genders = Counter(), Counter(), defaultdict(list)
+    for oid, _, found in br.file_rows(t):
+        age = found[2] if len(found) > 2 and re.fullmatch("[+-]?[0-9]+", found[2]) else None
+        if age is None or not -2 ** 31 <= int(age) < 2 ** 31:
+            continue
+        ages[int(age)] += 1
+        if oid in cur:
+            gender = (found[3] if len(found) > 3 else "").lower().strip(" \t") or None
+            genders[gender].append(int(age))
+            if int(age) >= 25:
+                bands[(cur[oid][0], "young" if int(age) < 35 else "middle-aged" if int(age) < 50 else "senior")] += 1
+    assert {r.age: r.n for r in records.age_histogram_query(spark, t).collect()} == ages
+    assert {(r.bucket, r.age_band): r.n for r in records.people_per_bucket_query(spark, t).collect()} == bands
+    got = {r.gender: (r.n, r.min_age, r.max_age, r.mean_age) for r in records.age_statistics_by_gender_query(spark, t).collect()}
+    assert got == {g: (len(a), min(a), max(a), pytest.approx(sum(a) / len(a))) for g, a in genders.items()}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_version_diff(spark, data_root, scale):
     t = f"{data_root}/{scale}"
