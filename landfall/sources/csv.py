@@ -68,7 +68,7 @@ def object_uri(root: str, bucket: str, key: str) -> str:
     return f"{root.rstrip('/')}/{bucket}/{key}"
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_records(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """(headers, data records) of all CSV files under ``path``, each as ``fields`` with its file_path and file_name.
 
     Quoted fields may hold line breaks, and large files are still read by many
@@ -159,6 +159,12 @@ def bind_people(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_object_fields(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The first four fields of every data record as text (id, name, age, gender), with its file_name."""
+    _, data = read_records(spark, path)
+    return data.select(*(field(F.col("fields"), k).alias(c) for k, c in enumerate(("id", "name", "age", "gender"), 1)), "file_name")
+
+
 def read_csv(spark: SparkSession, path: str, with_file_name: bool = True) -> DataFrame:
     """Typed scan of every CSV file under ``path`` against the people schema.
 
@@ -167,6 +173,5 @@ def read_csv(spark: SparkSession, path: str, with_file_name: bool = True) -> Dat
     values become null and no row is dropped.  With ``with_file_name`` the
     file name of each row is kept as ``file_name``.
     """
-    _, data = read_records(spark, path)
-    raw = data.select(*(field(F.col("fields"), k).alias(c) for k, c in enumerate(("id", "name", "age", "gender"), 1)), "file_name")
+    raw = read_object_fields(spark, path)
     return bind_people(raw if with_file_name else raw.drop("file_name"))

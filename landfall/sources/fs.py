@@ -86,3 +86,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fsys.exists(p):
         return []
     return [str(s.getPath().getName()) for s in fsys.listStatus(p)]
+
+
+def file_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file; raises if that fails, as when ``target`` exists."""
+    p, fsys = _path(spark, path)
+    if not fsys.rename(p, _path(spark, target)[0]):
+        raise OSError(f"cannot move {path} to {target}")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 _ENDS_INSIDE = r'(?s)^(?:(?:"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|),)*"(?:[^"]|"")*$'
 
 
-def file_lines(spark: SparkSession, path: str, only_split: bool = False) -> DataFrame:
+def file_lines(spark: SparkSession, path: str | list[str], only_split: bool = False) -> DataFrame:
     """The lines of every text file under ``path``, with file_path, file_name and the ``run`` that each belongs to.
 
     With ``only_split``, files that one task reads whole are left out.
