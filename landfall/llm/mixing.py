@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.frames import documents, row_key, saved, word_count
@@ -73,7 +73,7 @@ def mix(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy: float |
     token.  Rows that repeat an id, text and source are one document.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
-                       row_key(doc_id, text).alias("key"), word_count(text).alias("tokens"))
+                       mixed_key(doc_id, text, source).alias("key"), word_count(text).alias("tokens"))
     # Sources are joined by a hash, which nulls have too.
     units = saved(rows.groupBy("key", "doc_id", "source").agg(F.sum("tokens").alias("tokens"))
                   .withColumn("sid", F.xxhash64("source", F.col("source").isNull())), "mix-documents")
@@ -107,9 +107,15 @@ def mix(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy: float |
         "doc_id", "source", "tokens", "weight", "pass", "block", (F.row_number().over(within) - 1).alias("position"), "key")
 
 
-def realise(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def mixed_key(doc_id: str, text: str, source: str) -> Column:
+    """A row's key in a mix: the same id and text in another source is another document."""
+    return F.xxhash64(row_key(doc_id, text), F.col(source).cast("string"))
+
+
+def realise(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The rows of ``docs`` as ``plan`` mixes them, in order of block and position, with their own columns only."""
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), row_key(doc_id, text).alias("key"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       mixed_key(doc_id, text, source).alias("key"))
     return (rows.join(plan.select("key", "block", "position"), "key")
             .repartitionByRange("block", "position").sortWithinPartitions("block", "position").select("row.*"))
 

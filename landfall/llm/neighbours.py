@@ -24,7 +24,7 @@ from landfall.session import table_path
 
 LINES = 72
 COLLISIONS = 0.7
-CANDIDATES = 0.15
+CANDIDATES = 0.25
 WINDOWS = [0.02 * 1.3 ** k for k in range(23)] + [np.inf]
 BLOCK_VECTORS = 10_000
 BLOCK_QUERIES = 5_000

@@ -30,6 +30,7 @@ SHARDS_PER_TASK = 2
 ENCODED_BYTES = 1 << 20
 OUTPUT_ROWS = 500
 K1, B = 1.2, 0.75
+LEAST_SIZE = 512  # bytes that a document counts at least, so that a shard of empty ones has an end too
 SAMPLE_ROWS, SAMPLE_CHARS = 4096, 20_000
 TERMS, DIMENSIONS = 1 << 16, 64
 SCATTER = 0x1E3779B97F4A7C15  # odd, so that products modulo 2 ** 63 stay distinct
@@ -79,10 +80,16 @@ class Topics:
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
     def nearest(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The topic of each document and how close it is to its centre."""
-        likeness = self.directions(docs) @ self.centres.T
-        topic = likeness.argmax(axis=1)
-        return topic, likeness[np.arange(len(docs)), topic]
+        """The topic of each document and how close it is to its centre.
+
+        A topic is a pair of centres, the nearest and the second, so there are
+        enough of them for a corpus of any size.
+        """
+        likeness, rows = self.directions(docs) @ self.centres.T, np.arange(len(docs))
+        first = likeness.argmax(axis=1)
+        near = likeness[rows, first]
+        likeness[rows, first] = -2
+        return first * len(self.centres) + likeness.argmax(axis=1), near
 
 
 class LexicalIndex:
@@ -166,7 +173,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, topics: Topics | None
 
     ``ids`` has 16 bits for each token if that is enough for the whole
     vocabulary, and 32 otherwise.  ``size`` is the text's bytes, or two for each
-    token if that is more, as in junk.  ``place`` is unique.
+    token if that is more, as in junk, and ``LEAST_SIZE`` at least.  ``place`` is unique.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -182,7 +189,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, topics: Topics | None
                 topic, likeness = topics.nearest(parts) if topics else (np.zeros(b - a, np.int64), np.zeros(b - a, np.float32))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[a:b], pa.array([p.tobytes() for p in parts], pa.binary()), pa.array(tokens),
-                    pa.array(np.maximum(pc.binary_length(texts[a:b]).to_numpy(), 2 * tokens)), pa.array(topic), pa.array(likeness),
+                    pa.array(np.maximum(np.maximum(pc.binary_length(texts[a:b]).to_numpy(), LEAST_SIZE), 2 * tokens)), pa.array(topic), pa.array(likeness),
                     pa.array(np.arange(place, place + b - a)),
                 ], names=["doc_id", "ids", "tokens", "size", "topic", "likeness", "place"])
                 place += b - a
@@ -202,11 +209,14 @@ def by_topic(docs: DataFrame, tokenizer: str, end_id: int, shard_bytes: int) ->
 
     Topics are a quarter of a shard on average.  Of a topic too large for a
     task, alike documents still lie together, and equal ones are spread over as
-    many tasks as they fill.
+    many tasks as they fill.  The centres come from about ``SAMPLE_ROWS``
+    documents, those with the least hashes.
     """
-    chosen = docs.orderBy(row_key()).limit(SAMPLE_ROWS).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    size = F.greatest(F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(LEAST_SIZE)).cast("bigint")
+    total, rows = docs.agg(F.coalesce(F.sum(size), F.lit(0)), F.count("*")).first()
+    drawn = F.pmod(F.xxhash64(row_key()), F.lit(1 << 40)) <= (SAMPLE_ROWS << 40) // max(rows, SAMPLE_ROWS)
+    chosen = docs.where(drawn).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     sample = [token_ids([r.ids], r.tokens) for r in encoded(chosen, tokenizer, end_id).select("ids", "tokens").collect()]
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     topics = Topics(sample, min(SAMPLE_ROWS, 4 * (total // shard_bytes + 1))) if sample else None
     rows = saved(encoded(docs, tokenizer, end_id, topics), "encoded-documents")
     order = ["topic", "likeness", "place"]
