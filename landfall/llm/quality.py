@@ -29,6 +29,7 @@ LG_BUCKETS = 18
 NGRAMS = (3, 4, 5)
 SAMPLE_PER_CLASS = 1000
 SAMPLE_CHARS = 50_000
+TRAINED_BYTES = 1 << 18  # of text whose pieces are hashed at once on the Spark driver
 REPEATED = 0  # the bucket of repeated words
 
 _MIX = np.random.default_rng(11).integers(1, 1 << 63, 256 + 64, dtype=np.uint64) | np.uint64(1)
@@ -93,7 +94,7 @@ def train(texts: pa.Array, labels: np.ndarray, dim: int = 8, passes: int = 8, ra
     rng = np.random.default_rng(seed)
     embedding = rng.uniform(-1 / dim, 1 / dim, (1 << LG_BUCKETS, dim)).astype(np.float32)
     output = np.zeros((2, dim), np.float32)
-    rows = [(b.astype(np.int32), p.astype(np.float32)) for a, z in slices(texts) for b, p in features(texts[a:z])]
+    rows = [(b.astype(np.int32), p.astype(np.float32)) for a, z in slices(texts, TRAINED_BYTES) for b, p in features(texts[a:z])]
     steps, done = passes * len(rows), 0
     for _ in range(passes):
         for i in rng.permutation(len(rows)):
@@ -140,8 +141,9 @@ def train_on(docs: DataFrame, labels: DataFrame, label: str = "quality", usable:
     found = rows.join(F.broadcast(sample), "id").toArrow().sort_by([("id", "ascending")])
     if not found.num_rows:
         return np.zeros(1 << LG_BUCKETS)
-    texts = found["text"].combine_chunks().cast(pa.large_string())
-    return train(texts, found["label"].to_numpy())
+    texts, known = found["text"].combine_chunks().cast(pa.large_string()), found["label"].to_numpy()
+    del found
+    return train(texts, known)
 
 
 def score(docs: DataFrame, odds: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
