@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 # non-empty.
 FIELD_PATTERN = ',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
+# A record whose last field opens a quote and never closes it.
+OPEN_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+
+
+def close_record(c: Column) -> Column:
+    """The record ``c`` with a closing quote, if a field is still open at its end."""
+    return F.when(c.contains('"') & c.rlike(OPEN_RECORD), F.concat(c, F.lit('"'))).otherwise(c)
+
 
 def unquote(c: Column) -> Column:
     """Text of a raw CSV field: outer quotes removed and doubled quotes halved."""
