@@ -38,10 +38,14 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(doc_id).cast("string"), F.col(text))
 
 
-def word_count(text: str = "text") -> Column:
-    """Space-separated words of a text, a cheap measure of its tokens; 1 for a null or empty text."""
+def about_tokens(text: str = "text") -> Column:
+    """A cheap measure of a text's tokens: its space-separated words, but at least one for every 8 bytes.
+
+    So texts in scripts without spaces count by their length.  A null or empty text counts as 1.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
-    return (F.octet_length(body) - F.octet_length(F.replace(body, F.lit(" "))) + 1).cast("bigint")
+    words = F.octet_length(body) - F.octet_length(F.replace(body, F.lit(" "))) + 1
+    return F.greatest(words, F.ceil(F.octet_length(body) / 8)).cast("bigint")
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import documents, row_key, saved, word_count
+from landfall.llm.frames import documents, row_key, saved, about_tokens
 
 MAX_PASSES = 1.5
 BLOCK_TOKENS = 1 << 20
@@ -66,14 +66,14 @@ def mix(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy: float |
         doc_id: str = "doc_id", text: str = "text", block_tokens: int = BLOCK_TOKENS, seed: int = 0) -> DataFrame:
     """The plan of a mixed corpus: one row for each time that a document occurs in it.
 
-    ``doc_id``, ``source``, ``tokens`` (space-separated words), the source's
+    ``doc_id``, ``source``, ``tokens`` (about as many as it has), the source's
     ``weight``, ``pass`` (from 0), ``block`` and ``position`` in the block (from
     0), and ``key``, by which ``realise`` finds the rows.  Every document occurs
     in pass 0.  A null source is a source of its own; a null text counts as one
     token.  Rows that repeat an id, text and source are one document.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
-                       mixed_key(doc_id, text, source).alias("key"), word_count(text).alias("tokens"))
+                       mixed_key(doc_id, text, source).alias("key"), about_tokens(text).alias("tokens"))
     # Sources are joined by a hash, which nulls have too.
     units = saved(rows.groupBy("key", "doc_id", "source").agg(F.sum("tokens").alias("tokens"))
                   .withColumn("sid", F.xxhash64("source", F.col("source").isNull())), "mix-documents")

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import documents, saved, word_count
+from landfall.llm.frames import documents, saved, about_tokens
 
 BINS_PER_SHARD = 256
 SIZES = ("bytes", "tokens", "rows")
@@ -51,7 +51,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", tex
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus 1; a null text has none and is
-    grouped with empty ones.  Tokens are counted as space-separated words.
+    grouped with empty ones.  Tokens are estimated from words and bytes.
     ``slot`` numbers a shard's rows from 0 without gaps.  Repeated rows and
     null ids are placed like any other.
     """
@@ -59,7 +59,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", tex
     rows = saved(docs.select(
         F.col(doc_id).alias("doc_id"),
         (F.octet_length(body) + 1).cast("bigint").alias("size"),
-        word_count(text).alias("tokens"),
+        about_tokens(text).alias("tokens"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
         F.xxhash64(body).alias("group"),
     ), "shard-sizes")

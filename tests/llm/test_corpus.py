@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from landfall.llm import line_dedup, mixing, neighbours, quality, sharding
+from landfall.llm.frames import about_tokens
 
 SCHEMA = "doc_id long, text string, source string, key string, row string"
 
@@ -149,3 +150,8 @@ def test_scores_equal_those_of_the_features():
     odds = np.random.default_rng(1).standard_normal(1 << quality.LG_BUCKETS)
     plain = [1 / (1 + np.exp(-(odds[b] * p).sum())) for b, p in quality.features(texts)]
     assert quality.score_texts(texts, odds) == pytest.approx(np.array(plain))
+
+
+def test_measure_of_tokens_grows_with_every_text(spark):
+    texts = spark.createDataFrame([(None,), ("",), ("two words",), ("文" * 800,), ("a" * 80,)], "text string")
+    assert [r[0] for r in texts.select(about_tokens()).collect()] == [1, 1, 2, 300, 10]
