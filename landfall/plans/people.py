@@ -7,6 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landfall import catalog
+from landfall.session import scratch_path
+from landfall.sources import fs
 
 # Counts people per age band and gender: the warehouse's standard report.
 PEOPLE_BY_BAND_AND_GENDER_SQL = (
@@ -47,6 +49,26 @@ def distinct_people(people: DataFrame) -> DataFrame:
     return people.groupBy("id", "name", "age", "gender").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def rewrite_without_repeats(spark: SparkSession, table: str, new_location: str) -> DataFrame:
+    """Make ``table`` hold each of its distinct rows once; returns those rows with how many ``copies`` there were.
+
+    The rows are written to ``new_location``, to which the table is then pointed in
+    one catalog update; files in the old one stay for its readers.  A stream that
+    wrote the table can't go on with it: its guard refuses, because the sink
+    would list only its own new files.
+    """
+    if fs.exists(spark, new_location):
+        raise ValueError(f"{new_location} exists already")
+    counted = scratch_path(spark, "copies")
+    people = distinct_people(spark.table(table))
+    people.write.parquet(counted)
+    copies = spark.read.schema(people.schema).parquet(counted)
+    copies.select(*spark.table(table).columns).write.parquet(new_location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.catalog.refreshTable(table)
+    return copies
+
+
 def export_partitioned(people: DataFrame, path: str, column: str = "age") -> None:
     """Write columnar files under one folder per value of ``column``, replacing the export.
 

@@ -103,16 +103,21 @@ def normalize_nulls(df: DataFrame, tokens=NULL_TOKENS_WITH_EMPTY) -> DataFrame:
     )
 
 
+def refuse_own_input(spark: SparkSession, target: str, inputs: list[str]) -> None:
+    """Raise if one of the input files lies in ``target``, where it would be deleted before it is read."""
+    folder = fs.normalize_uri(fs.qualify(spark, target)).rstrip("/") + "/"
+    for f in inputs:
+        if fs.normalize_uri(f).startswith(folder):
+            raise ValueError(f"cannot stage into {target}: the input reads from it ({f})")
+
+
 def stage(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Replace the directory ``path`` with ``df`` in format ``fmt`` (csv, parquet, json, orc).
 
     Refuses to overwrite a directory that ``df`` itself reads from, because
     Spark would delete the input before reading it.
     """
-    target = fs.normalize_uri(fs.qualify(df.sparkSession, path)).rstrip("/") + "/"
-    for f in df.inputFiles():
-        if fs.normalize_uri(f).startswith(target):
-            raise ValueError(f"cannot stage into {path}: the input reads from it ({f})")
+    refuse_own_input(df.sparkSession, path, df.inputFiles())
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**STAGING_WRITE_OPTIONS).csv(path)

@@ -3,7 +3,7 @@
 import os
 
 from landfall.operators.schema import infer_types
-from landfall.plans.flows import ingest, read_staged_text, roundtrip_check
+from landfall.plans.flows import ingest, read_staged_text, roundtrip_check, typed_object
 from landfall.sources.csv import normalize_nulls, read_csv_object
 
 # Made-up object: null spellings in numeric and text columns, booleans in mixed case.
@@ -59,3 +59,13 @@ def test_staging_refuses_to_overwrite_its_own_input(spark, work):
     with pytest.raises(ValueError, match="reads from it"):
         stage(again, f"{work}/staging")
     assert spark.read.option("header", "true").csv(f"{work}/staging").count() == 3
+    with pytest.raises(ValueError, match="reads from it"):
+        ingest(spark, work, "b", "o.csv", f"{work}/b")
+    assert read_csv_object(spark, work, "b", "o.csv").count() == 3
+
+
+def test_object_is_parsed_once(spark, work):
+    _object(f"{work}/store", "b", "o.csv", NULLS_CSV)
+    typed, _ = typed_object(spark, f"{work}/store", "b", "o.csv")
+    os.remove(f"{work}/store/b/o.csv")
+    assert [r.n for r in typed.orderBy("k").collect()] == [5, None, None]
