@@ -129,16 +129,19 @@ def train_on(docs: DataFrame, labels: DataFrame, label: str = "quality", usable:
     """A model of ``label`` (0 or 1) from at most ``per_class`` labelled texts of each class.
 
     The sample is drawn by a hash of the id from the rows that ``usable``
-    admits; texts over ``max_chars`` characters are not learned from, so the
-    sample fits the Spark driver.  Without labelled texts the model is neutral.
+    admits and that have a text of at most ``max_chars`` characters, so it fits
+    the Spark driver.  Of several texts with one id, the least is learned from.
+    Without labelled texts the model is neutral.
     """
     known = labels.where(F.col(label).isin(0, 1) & (F.lit(True) if usable is None else usable))
-    known = known.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-    order = [F.xxhash64("id"), F.col("id")]
-    sample = known.where("label = 0").orderBy(*order).limit(per_class).union(
-        known.where("label = 1").orderBy(*order).limit(per_class))
+    known = known.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).distinct()
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.char_length("text") <= max_chars)
-    found = rows.join(F.broadcast(sample), "id").toArrow().sort_by([("id", "ascending")])
+    readable = known.join(rows.select("id"), "id", "left_semi")
+    order = [F.xxhash64("id"), F.col("id")]
+    sample = readable.where("label = 0").orderBy(*order).limit(per_class).union(
+        readable.where("label = 1").orderBy(*order).limit(per_class))
+    found = rows.join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.min("text").alias("text")).toArrow()
+    found = found.sort_by([("id", "ascending"), ("label", "ascending")])
     if not found.num_rows:
         return np.zeros(1 << LG_BUCKETS)
     texts, known = found["text"].combine_chunks().cast(pa.large_string()), found["label"].to_numpy()

@@ -145,6 +145,18 @@ def test_classifier_learns_words_and_repeats(spark):
     assert quality.score(docs.limit(0), odds).count() == 0
 
 
+def test_classifier_sample_holds_one_readable_text_for_each_id(spark):
+    # Made-up rows: one id with many texts, and long texts that must not use up the sample.
+    rows = [(0, f"good words {i}", "s") for i in range(500)] + [(i, "long " * 50, "s") for i in range(1, 40)]
+    rows += [(i, "bad junk" if i % 2 else "good words", "s") for i in range(40, 80)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(80)] * 2, "doc_id long, quality int")
+    learned = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "train", lambda texts, known: learned.append((texts.to_pylist(), known.tolist())))
+        quality.train_on(frame(spark, rows), labels, per_class=30, max_chars=100)
+    assert learned == [(["good words 0"] + ["good words", "bad junk"] * 20, [1] + [1, 0] * 20)]
+
+
 def test_scores_equal_those_of_the_features():
     texts = pa.array(["a bc bc bc d", "", "é ñandú", "x" * 300], pa.large_string())
     odds = np.random.default_rng(1).standard_normal(1 << quality.LG_BUCKETS)
