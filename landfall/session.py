@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -52,3 +52,10 @@ def table_path(sf_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """Read one Parquet input table from a folder of tables."""
     return spark.read.parquet(table_path(sf_dir, name))
+
+
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared job folder and read back, for results that several steps use."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -99,7 +99,7 @@ def whole_records(lines: DataFrame, split: DataFrame | None = None) -> DataFrame
     a source's runs follow each other by ``run``; ``split`` may name the lines of
     those sources that have several, which saves reading the others twice.  The result keeps the source and
     ``run``, and adds ``place``, the record's position in the run that it begins
-    in.  A field that is never closed ends with its source, where it gets its
+    in, and ``size``, its bytes with the line feed at its end.  A field that is never closed ends with its source, where it gets its
     closing quote.
 
     What is collected are the runs that begin or end inside a record: at most one
@@ -174,4 +174,4 @@ def whole_records(lines: DataFrame, split: DataFrame | None = None) -> DataFrame
         joined = parts.groupBy(*source, "number").agg(F.array_sort(F.collect_list(F.struct("run", "place", "record"))).alias("parts"))
         whole = whole.unionByName(joined.select(*source, F.col("parts")[0]["run"].alias("run"), F.col("parts")[0]["place"].alias("place"),
                                                 F.array_join("parts.record", "\n").alias("record")))
-    return whole.withColumn("record", F.when(F.col("record").endswith("\r"), F.expr("left(record, length(record) - 1)")).otherwise(F.col("record")))
+    return whole.withColumn("size", F.octet_length("record") + 1).withColumn("record", F.when(F.col("record").endswith("\r"), F.expr("left(record, length(record) - 1)")).otherwise(F.col("record")))
