@@ -10,7 +10,8 @@ never by comparing pairs of words:
   of each pattern can be a correction, and it is found by an aggregate.
 
 So rows grow with the letters of the vocabulary, also where thousands of words
-share a pattern.
+share a pattern.  The vocabulary is small as a file, but a row for each letter
+of it is not, so neither side of a join is ever sent whole to every executor.
 """
 
 from __future__ import annotations
@@ -49,13 +50,13 @@ def corrections(counts: DataFrame, times: int = 10) -> DataFrame:
     swapped = counts.select("word", "count", F.inline(_with_each(
         F.char_length(word) - 1, lambda i: F.concat(before(i), F.substring(word, i + 1, F.lit(1)), F.substring(word, i, F.lit(1)), after(i + 2)))))
 
-    known = counts.select(word_key(word).alias("key"), F.col("word").alias("other"), F.col("count").alias("other_count"))
+    known = counts.select(word_key(word).alias("key"), F.col("word").alias("other"), F.col("count").alias("other_count")).hint("merge")
     one_less = shorter.join(known, "key").select("word", "count", "other", "other_count")
     one_more = one_less.toDF("other", "other_count", "word", "count")
     turned = swapped.join(known, "key").select("word", "count", "other", "other_count")
     first = F.min(F.struct((-F.col("count")).alias("rank"), word.alias("other"))).alias("first")
     patterns = shorter.groupBy("place", "key").agg(first, F.count("*").alias("words")).where("words > 1")
-    replaced = shorter.join(patterns, ["place", "key"]).select(
+    replaced = shorter.join(patterns.hint("merge"), ["place", "key"]).select(
         "word", "count", F.col("first.other").alias("other"), (-F.col("first.rank")).alias("other_count"))
 
     better = one_less.unionByName(one_more).unionByName(turned).unionByName(replaced).where(F.col("other_count") >= F.col("count") * times)

@@ -40,3 +40,10 @@ def test_corpus(spark, data_root):
         tables = f"{data_root}/{scale}"
         counts = {r.word: r["count"] for r in word_count_casefold_query(spark, tables).collect() if not any(c.isnumeric() for c in r.word)}
         assert {tuple(r) for r in word_corrections_query(spark, tables).collect()} == expected(counts)
+
+
+def test_a_small_vocabulary_is_not_sent_to_every_executor(spark, work):
+    spark.createDataFrame([("word", 30), ("wrd", 1)], "word string, count long").write.parquet(f"{work}/words")
+    found = corrections(spark.read.parquet(f"{work}/words"))
+    assert [tuple(r) for r in found.collect()] == [("wrd", 1, "word", 30)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
