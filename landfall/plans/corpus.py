@@ -110,10 +110,11 @@ def inverted_index(lines: DataFrame) -> DataFrame:
     """Per word and file: ascending distinct line numbers and total occurrences.
 
     Occurrences are first counted per (word, path, line), so each list is
-    built from one row per line.
+    built from one row per line.  Lines are spread before that, as one task may
+    read a whole table file, whose words would fill its memory.
     """
     per_line = (
-        word_occurrences(lines, keep=("path", "line_no"))
+        word_occurrences(lines.repartition("path", "line_no"), keep=("path", "line_no"))
         .groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("c"))
     )
     return per_line.groupBy("word", "path").agg(

@@ -52,3 +52,8 @@ def test_hot_key_counts_are_exact(spark):
     lines = spark.createDataFrame(rows, "path string, line_no long, line_text string").repartition(8)
     got = dict(tuple(r) for r in corpus.word_counts(lines).collect())
     assert got["hot"] == 1000 and sum(got.values()) == 4000
+
+
+def test_lines_are_spread_before_their_words_are_indexed(spark):
+    plan = _plan(corpus.inverted_index(spark.createDataFrame([("/a", 1, "b b")], "path string, line_no long, line_text string")))
+    assert plan.index("hashpartitioning(path") > plan.index("Generate explode")
