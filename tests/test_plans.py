@@ -54,6 +54,12 @@ def test_hot_key_counts_are_exact(spark):
     assert got["hot"] == 1000 and sum(got.values()) == 4000
 
 
+def test_a_record_is_split_once(spark, data_root):
+    plan = _plan(records.valid_people(*records._tables(spark, f"{data_root}/sf0.001")))
+    assert plan.count("regexp_extract_all(concat(,, record_text") == 1
+    assert plan.index("hashpartitioning(object_id") > plan.index("Generate explode")
+
+
 def test_lines_are_spread_before_their_words_are_indexed(spark):
     plan = _plan(corpus.inverted_index(spark.createDataFrame([("/a", 1, "b b")], "path string, line_no long, line_text string")))
     assert plan.index("hashpartitioning(path") > plan.index("Generate explode")

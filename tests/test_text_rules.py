@@ -49,3 +49,11 @@ def test_quarantine_with_valid_records_only(spark, work):
                  'id,name,age,gender' header_line, '\\n' line_break""").write.parquet(f"{work}/landed_objects.parquet")
     spark.sql("SELECT 1L object_id, 1L record_no, '1,A,30,f' record_text").write.parquet(f"{work}/object_records.parquet")
     assert [tuple(r) for r in record_validation_quarantine_query(spark, work).collect()] == [(1, 1, "valid")]
+
+
+def test_records_without_quotes_keep_every_empty_field(spark):
+    from landfall.functions.csvrec import split_record
+
+    texts = {"": [], ",": ["", ""], "a,,b,": ["a", "", "b", ""], "a\nb, c ": ["a\nb", " c "], 'a,"b,""c",': ["a", 'b,"c', ""]}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.fields for r in rows.select("text", split_record(rows.text).alias("fields")).collect()} == texts
