@@ -1,9 +1,8 @@
 """Header checks of staged CSV files.
 
-Each file is read as headerless CSV; its header is its row with the least
-scan position (multi-line CSV files are never split, so a file is read in
-order by one task).  Files whose header is the people header are read with
-the people schema; the others are listed with their header.
+A file's header is its first record.  Records are put together from lines, so a
+large file is read by many tasks.  Files whose header is the people header are
+read with the people schema; the others are listed with their header.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.sources.csv import RECORD_READ_OPTIONS, RECORD_SCHEMA, read_csv, record_fields
+from landfall.sources.csv import read_csv, read_records
 from landfall.sources.objects import BOM
 
 EXPECTED = ("id", "name", "age", "gender")
@@ -19,10 +18,8 @@ EXPECTED = ("id", "name", "age", "gender")
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: file_name and its header fields (array of text), blank ones included."""
-    rows = spark.read.options(**RECORD_READ_OPTIONS).schema(RECORD_SCHEMA).csv(path).select(
-        "only", "record", F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_pos"))
-    first = rows.groupBy("file_name").agg(F.min(F.struct("_pos", "only", "record")).alias("_h"))
-    return first.select("file_name", "_h.*").select("file_name", record_fields().alias("header"))
+    headers, _ = read_records(spark, path)
+    return headers.select("file_name", F.col("fields").alias("header"))
 
 
 def header_matches(header, expected=EXPECTED):
