@@ -12,6 +12,7 @@ probed when it is loaded; one without these properties encodes whole texts.
 from __future__ import annotations
 
 import os
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -60,14 +61,12 @@ class WordEncoder:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after another, and the number of ids of each."""
-        plain = [w for w in words if self.plain and w.isascii() and w.isalpha()]
-        simple = dict(zip(plain, map(self._model_ids, plain)))
-        other = [w for w in words if w not in simple]
+        simple = [self._model_ids(w) if self.plain and w.isascii() and w.isalpha() else None for w in words]
+        other = [w for w, own in zip(words, simple) if own is None]
         found = self.tokenizer.encode(other, is_pretokenized=True, add_special_tokens=False)
         size = iter(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(other)).tolist())
         ids, at, out, sizes = found.ids, 0, [], []
-        for w in words:
-            own = simple.get(w)
+        for own in simple:
             if own is None:
                 n = next(size)
                 own = ids[at:at + n]
@@ -81,14 +80,16 @@ class WordEncoder:
         known = len(self._row)
         self._start, self._size = self._start[:known], self._size[:known]
         self._pool = self._pool[:self._start[-1] + self._size[-1] if known else 0]
-        new = [w for w in words if w not in self._row]
+        rows = np.fromiter(map(self._row.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(rows < 0)
+        new = [words[k] for k in unknown.tolist()]
         ids, size = self._encode_words(new)
         self._start = np.concatenate([self._start, len(self._pool) + np.cumsum(size) - size])
         self._size, self._pool = np.concatenate([self._size, size]), np.concatenate([self._pool, ids])
         room = max(0, self.max_words - known)
         self._row.update(zip(new[:room], range(known, known + room)))
-        rest = dict(zip(new[room:], range(known + room, known + len(new))))
-        return np.fromiter((self._row[w] if w in self._row else rest[w] for w in words), np.int64, len(words))
+        rows[unknown] = np.arange(known, known + len(new))
+        return rows
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The table row of each word of ``texts``, and where each text's words end."""
